@@ -11,3 +11,19 @@ The package is organised by concern:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialize this package's functions by value into Python tasks.
+
+    The Arrow stages (NFKC, HTML parsing, model scoring) are defined here; pickling them by value
+    lets executors run them without the package being installed on every node.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
