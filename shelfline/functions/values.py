@@ -140,4 +140,4 @@ def utc_hour(ts: Column) -> Column:
 
 def is_real_date(text: Column) -> Column:
     """True when the text is a real calendar date written YYYY-MM-DD."""
-    return text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(text, F.lit("yyyy-MM-dd")).isNotNull()
+    return text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
