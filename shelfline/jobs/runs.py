@@ -52,3 +52,28 @@ def import_listing_files(spark: SparkSession, root: str, out_root: str | None =
 def write_run_layers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     written = imports.import_listing_files(spark, root, out_root).written
     return written.filter(F.col("layer").isin("raw", "normalized", "manifests"))
+
+
+def import_catalog_crawl(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return imports.import_catalog_crawl(spark, root, out_root).manifests
+
+
+def import_api_catalog(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return imports.import_api_catalog(spark, root, out_root).manifests
+
+
+def import_saved_pages(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return imports.import_saved_pages(spark, root, out_root).manifests
+
+
+def import_offers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return imports.import_offers(spark, root, out_root).manifests
+
+
+def import_all(spark: SparkSession, root: str, out_root: str | None = None,
+               store_slugs: list[str] | None = None) -> DataFrame:
+    return imports.import_all(spark, root, out_root, store_slugs)
+
+
+def runs_daily_summary(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return run_ops.runs_daily_summary(imports.import_all(spark, root, out_root))

@@ -62,7 +62,7 @@ def run_counts(checked: DataFrame, valid: Column) -> DataFrame:
 
 def decide(runs: DataFrame, counts: DataFrame, pre_failures: DataFrame | None, job_name: Column,
            out_root: str, check_store: bool = False, single_store: bool = True,
-           extra_failure: Column | None = None) -> DataFrame:
+           extra_failure: tuple[Column, Column] | None = None) -> DataFrame:
     """Manifest rows for ``runs`` from their counts.
 
     ``pre_failures`` (``import_id, reason``) holds runs that failed before normalization (a
@@ -152,3 +152,189 @@ def import_listing_files(spark: SparkSession, root: str, out_root: str | None =
     r = runs.join(landed_runs, "import_id", "left").fillna({"_landed": False})
     manifests = decide(r, counts, broken, F.col("job_name"), out_root, check_store=True)
     return finish(spark, out_root, runs, checked, manifests, raw_written)
+
+
+RAW_PRODUCT_COLUMNS = ["import_id", "file_path", "record_pos", "store", "original_name", "price_text",
+                       "price_number", "price_is_other", "captured_at", "source_id", "brand", "category_group",
+                       "category", "quantity_text", "product_url", "image_url", "reject_reason"]
+
+
+def as_raw_products(df: DataFrame, **given: Column) -> DataFrame:
+    """Rows from an extractor, shaped like conformed raw products.
+
+    Columns not given are null; optional text fields are trimmed and blank becomes null, as for
+    landed records; no row is marked malformed.
+    """
+    from ..functions.text import trim_ws
+    optional = {"source_id", "brand", "category_group", "category", "quantity_text", "product_url", "image_url"}
+    cols = []
+    for name in RAW_PRODUCT_COLUMNS:
+        c = given.get(name, F.col(name) if name in df.columns else F.lit(None))
+        if name in optional:
+            c = F.nullif(trim_ws(c.cast("string")), F.lit(""))
+        elif name == "price_is_other":
+            c = F.lit(False)
+        elif name == "reject_reason":
+            c = F.lit(None).cast("string")
+        cols.append(c.alias(name))
+    typed = df.select(*cols)
+    return typed.select(*[F.col(c).cast(t) for c, t in (
+        ("import_id", "string"), ("file_path", "string"), ("record_pos", "bigint"), ("store", "string"),
+        ("original_name", "string"), ("price_text", "string"), ("price_number", "double"),
+        ("price_is_other", "boolean"), ("captured_at", "timestamp"), ("source_id", "string"),
+        ("brand", "string"), ("category_group", "string"), ("category", "string"), ("quantity_text", "string"),
+        ("product_url", "string"), ("image_url", "string"), ("reject_reason", "string"))])
+
+
+def _landed(runs: DataFrame, table: DataFrame) -> DataFrame:
+    return runs.join(table.select("import_id").distinct().withColumn("_landed", F.lit(True)), "import_id", "left") \
+        .fillna({"_landed": False})
+
+
+def import_catalog_crawl(spark: SparkSession, root: str, out_root: str | None = None) -> ImportResult:
+    """Import crawled discounter runs: reachable pages, their hits, one listing per product, manifests."""
+    from ..jobs.crawl import page_candidates, reachable_from_states
+    from ..operators.dedupe import keep_deepest
+    from ..sources import pages as page_src
+    out_root = out_root or layers.default_out_root(spark)
+    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "pages")
+    landed_pages = load(spark, root, "catalog_pages").join(runs.select("import_id"), "import_id", "left_semi")
+    states = layers.staged(page_src.page_state(landed_pages).drop("html"), "page-states")
+    errors = states.filter(F.col("error").isNotNull()).select("import_id", "page_id", "url", "error", "captured_at")
+    layers.write_layer(errors.join(runs.select("import_id", "started_at"), "import_id"), out_root,
+                       "page_errors", "started_at")
+    reached = reachable_from_states(states)
+    cands = page_candidates(states, reached)
+    keep_cols = ["origin", "origin_id", "item_pos", "import_id", "store", "source_id", "depth", "seq"]
+    kept = keep_deepest(cands.select(*keep_cols)).select(F.col("origin_id").alias("page_id"),
+                                                         F.col("item_pos").alias("hit_pos"))
+    listings = cands.join(kept, ["page_id", "hit_pos"], "left_semi")
+    records = as_raw_products(listings, file_path=F.concat(F.lit("page:"), F.col("page_id").cast("string")),
+                              record_pos=F.col("hit_pos"), price_number=F.col("price"))
+    raw_rows = layers.staged(records.join(runs.select("import_id", "started_at"), "import_id"), "crawl-raw")
+    layers.write_layer(raw_rows, out_root, "raw", "started_at")
+    checked = layers.staged(normalize.normalize_records(raw_rows.drop("started_at")), "crawl-checked")
+    root_url = page_src.BASE_URL + page_src.ROOT_PATH
+    readable_root = (states.filter(F.col("url") == root_url)
+                     .groupBy("import_id").agg(F.min_by("has_state", "fetch_seq").alias("_ok"))
+                     .filter("_ok").select("import_id"))
+    no_root = runs.select("import_id").join(readable_root, "import_id", "left_anti") \
+        .withColumn("reason", F.lit("no readable root page"))
+    counts = run_counts(checked, F.col("reject_reason").isNull())
+    r = _landed(runs, landed_pages).join(no_root.select("import_id", F.lit(True).alias("_no_root")), "import_id", "left") \
+        .fillna({"_no_root": False})
+    manifests = decide(r, counts, None, F.lit("run_aldi_import"), out_root,
+                       extra_failure=(F.col("_no_root"), F.lit("no readable root page")))
+    return finish(spark, out_root, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
+
+
+def import_api_catalog(spark: SparkSession, root: str, out_root: str | None = None) -> ImportResult:
+    """Import supermarket API runs: usable responses, category targets, products, one listing per id."""
+    from ..jobs.crawl import response_candidates
+    from ..operators.dedupe import keep_deepest
+    from ..sources import api as api_src
+    out_root = out_root or layers.default_out_root(spark)
+    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "responses")
+    responses = load(spark, root, "api_responses").join(runs.select("import_id"), "import_id", "left_semi")
+    unwrapped = api_src.unwrap(responses)
+    broken = (unwrapped.filter(~F.col("usable")).groupBy("import_id")
+              .agg(F.concat(F.lit("unusable response: "), F.min("error")).alias("reason")))
+    products = api_src.api_products(unwrapped, api_src.category_tree(unwrapped, api_src.root_categories(unwrapped)))
+    cands = response_candidates(products)
+    keep_cols = ["origin", "origin_id", "item_pos", "import_id", "store", "source_id", "depth", "seq"]
+    kept = keep_deepest(cands.select(*keep_cols)).select(F.col("origin_id").alias("response_id"),
+                                                         F.col("item_pos").alias("product_pos"))
+    listings = cands.join(kept, ["response_id", "product_pos"], "left_semi").join(broken, "import_id", "left_anti")
+    records = as_raw_products(listings, file_path=F.concat(F.lit("response:"), F.col("response_id").cast("string")),
+                              record_pos=F.col("product_pos"), price_number=F.col("price").cast("double"))
+    raw_rows = layers.staged(records.join(runs.select("import_id", "started_at"), "import_id"), "api-raw")
+    layers.write_layer(raw_rows, out_root, "raw", "started_at")
+    checked = layers.staged(normalize.normalize_records(raw_rows.drop("started_at")), "api-checked")
+    counts = run_counts(checked, F.col("reject_reason").isNull())
+    manifests = decide(_landed(runs, responses), counts, broken, F.lit("run_jumbo_import"), out_root)
+    return finish(spark, out_root, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
+
+
+def saved_page_records(tiles: DataFrame) -> DataFrame:
+    """Saved-page product records and the contract rules each breaks (nullable price, no store)."""
+    from ..functions.text import clean_name, nfkc, trim_ws
+    from ..functions.values import is_absolute_url, price_from_text, quantity
+    n = tiles.select("*", nfkc(F.col("original_name")).alias("_n_name"), nfkc(F.col("quantity_text")).alias("_n_qty"))
+    q = quantity(clean_name(F.coalesce(F.col("_n_qty"), F.col("_n_name"))))
+    rec = n.select("page_id", "tile_pos", "import_id", "original_name", "product_url", "captured_at",
+                   clean_name(F.col("_n_name")).alias("normalized_name"),
+                   price_from_text(F.col("price_text")).alias("price_amount"),
+                   q["value"].alias("quantity_value"), q["unit"].alias("quantity_unit"))
+    rules = [
+        ("original_name", F.coalesce(trim_ws(F.col("original_name")), F.lit("")) == ""),
+        ("normalized_name", F.col("normalized_name") == ""),
+        ("price_amount", F.coalesce(F.col("price_amount") < 0, F.lit(False))),
+        ("quantity_value", F.coalesce(F.col("quantity_value") <= 0, F.lit(False))),
+        ("product_url", F.col("product_url").isNotNull() & ~F.coalesce(is_absolute_url(F.col("product_url")), F.lit(False))),
+        ("captured_at", F.col("captured_at").isNull()),
+    ]
+    violations = F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in rules]), lambda x: x.isNotNull())
+    return rec.withColumn("violations", violations)
+
+
+def import_saved_pages(spark: SparkSession, root: str, out_root: str | None = None) -> ImportResult:
+    """Offline import of saved Albert Heijn pages: tiles, saved-page contract, manifests."""
+    from ..sources import html as html_src
+    out_root = out_root or layers.default_out_root(spark)
+    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "saved_html")
+    saved = load(spark, root, "saved_pages").join(runs.select("import_id"), "import_id", "left_semi")
+    # The saved HTML itself is the raw artifact of the run.
+    raw_rows = saved.filter(F.col("layout") == "ah_saved").join(runs.select("import_id", "started_at"), "import_id")
+    layers.write_layer(raw_rows, out_root, "raw", "started_at")
+    tiles = html_src.product_tiles(saved, ["ah_saved"])
+    checked = layers.staged(
+        saved_page_records(tiles).withColumn(
+            "reject_reason", F.when(F.size("violations") > 0, F.lit("contract"))).withColumn("store", F.lit(None).cast("string")),
+        "saved-checked")
+    counts = run_counts(checked, F.col("reject_reason").isNull())
+    manifests = decide(_landed(runs, raw_rows), counts, None, F.lit("run_ah_import"), out_root, single_store=False)
+    return finish(spark, out_root, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
+
+
+def import_offers(spark: SparkSession, root: str, out_root: str | None = None) -> ImportResult:
+    """Validate landed offer files: quarantine rejected offers with every broken rule, one manifest per run."""
+    from ..operators import offers as offer_ops
+    out_root = out_root or layers.default_out_root(spark)
+    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "offers")
+    rows = load(spark, root, "offer_rows").join(runs.select("import_id"), "import_id", "left_semi")
+    raw_rows = rows.join(runs.select("import_id", "started_at"), "import_id")
+    layers.write_layer(raw_rows, out_root, "raw", "started_at")
+    checked = layers.staged(
+        offer_ops.validate_offers(offer_ops.distinct_offers(rows))
+        .withColumn("reject_reason", F.when(F.size("violations") > 0, F.concat_ws(",", "violations"))),
+        "offers-checked")
+    counts = run_counts(checked, F.col("reject_reason").isNull())
+    headerless = runs.filter(F.col("valid_on").isNull()).select("import_id", F.lit(True).alias("_no_header"))
+    r = _landed(runs, rows).join(headerless, "import_id", "left").fillna({"_no_header": False})
+    manifests = decide(r, counts, None, F.lit("run_offer_import"), out_root, single_store=False,
+                       extra_failure=(F.col("_no_header") & (F.coalesce(F.col("_total"), F.lit(0)) > 0),
+                                      F.lit("incomplete batch header: valid_on is missing")))
+    return finish(spark, out_root, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
+
+
+IMPORTERS = {
+    "file": import_listing_files,
+    "pages": import_catalog_crawl,
+    "responses": import_api_catalog,
+    "saved_html": import_saved_pages,
+    "offers": import_offers,
+}
+
+
+def import_all(spark: SparkSession, root: str, out_root: str | None = None,
+               store_slugs: list[str] | None = None) -> DataFrame:
+    """Every requested import (optionally only some store slugs); failure is decided per run."""
+    out_root = out_root or layers.default_out_root(spark)
+    manifests = None
+    for importer in IMPORTERS.values():
+        result = importer(spark, root, out_root).manifests
+        manifests = result if manifests is None else manifests.unionByName(result)
+    if store_slugs is not None:
+        runs = load(spark, root, "import_runs").filter(F.col("store_slug").isin(*store_slugs))
+        manifests = manifests.join(runs.select("import_id").distinct(), "import_id", "left_semi")
+    return manifests
