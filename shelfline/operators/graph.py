@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from ..session import checkpointed as _cut
 
 
 def reachable(edges: DataFrame, seeds: DataFrame, expandable: DataFrame, max_rounds: int = 1000) -> DataFrame:

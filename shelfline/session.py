@@ -57,3 +57,13 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared working folder."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df):
+    """Materialize ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used where one expensive intermediate feeds several branches of a plan (or several rounds
+    of an iteration): it is computed once, and a lost executor re-reads it instead of redoing it.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
