@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from ..operators import analytics, normalize
 from ..sources import landed
+from ..session import spread
 from ..tables import load
 
 RECORD_KEY = landed.RECORD_KEY
 
 
 def landed_records(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root, "raw_listings").select("import_id", "file_path", "record_pos", "body")
+    return spread(load(spark, root, "raw_listings").select("import_id", "file_path", "record_pos", "body"))
 
 
 def conformed(spark: SparkSession, root: str) -> DataFrame:

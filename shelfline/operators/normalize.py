@@ -140,23 +140,34 @@ def normalize_records(conformed: DataFrame, aliases: dict[str, str] | None = Non
     'contract' (a price-record rule is broken); null means a valid price record.
     """
     n = with_nfkc(conformed, ["original_name", "quantity_text", "category_group", "category"])
-    q = quantity(clean_name(F.coalesce(F.col("_n_quantity_text"), F.col("_n_original_name"))))
-    out = n.select(
+    # Separate projections for results used more than once (cleaned texts, the parsed pack size,
+    # the amount), so each expensive expression is evaluated once per row.
+    cleaned = n.select(
+        "*",
+        clean_name(F.col("_n_original_name")).alias("normalized_name_"),
+        clean_name(F.coalesce(F.col("_n_quantity_text"), F.col("_n_original_name"))).alias("_qty_source"),
+        clean_label(F.col("_n_category_group")).alias("_group_label"),
+        clean_label(F.col("_n_category")).alias("_leaf_label"))
+    q = quantity(F.col("_qty_source"))
+    parsed = cleaned.select("*", q.alias("_q"),
+                            price_amount(F.col("price_text"), F.col("price_number")).alias("price_amount_"))
+    out = parsed.select(
         "import_id", "file_path", "record_pos", "source_id",
         store_of(F.col("store"), aliases).alias("store"),
-        category_group(F.col("_n_category_group"), F.col("_n_category")).alias("category_group"),
+        F.coalesce(group_of_label(F.col("_group_label")), group_of_label(F.col("_leaf_label")),
+                   slugify(F.col("_n_category_group"))).alias("category_group"),
         slugify(F.col("_n_category")).alias("category"),
         trim_ws(F.col("brand")).alias("brand"),
         trim_ws(F.col("original_name")).alias("original_name"),
-        clean_name(F.col("_n_original_name")).alias("normalized_name"),
-        price_amount(F.col("price_text"), F.col("price_number")).alias("price_amount"),
-        q["value"].alias("quantity_value"), q["unit"].alias("quantity_unit"),
+        F.col("normalized_name_").alias("normalized_name"),
+        F.col("price_amount_").alias("price_amount"),
+        F.col("_q.value").alias("quantity_value"), F.col("_q.unit").alias("quantity_unit"),
         "product_url", "image_url", "captured_at",
         F.col("reject_reason").alias("_conform_reason"))
     violations = price_violations(F.col("store"), F.col("original_name"), F.col("normalized_name"),
                                   F.col("price_amount"), F.col("quantity_value"),
                                   F.col("product_url"), F.col("image_url"), F.col("captured_at"))
-    out = out.withColumn("violations", violations)
+    out = out.select("*", violations.alias("violations"))
     reason = (F.when(F.col("_conform_reason").isNotNull(), F.col("_conform_reason"))
               .when(F.col("store").isNull(), F.lit("unknown_store"))
               .when(F.col("normalized_name") == "", F.lit("empty_name"))

@@ -67,3 +67,16 @@ def checkpointed(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Give a CPU-heavy stage at least one input partition per core.
+
+    Large inputs already arrive in many file splits and pass through untouched; only an input
+    with fewer splits than the cluster has cores (a few large row groups) is redistributed, so
+    the parse-and-normalize stage is not left to a couple of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -68,34 +68,38 @@ def conform(records: DataFrame) -> DataFrame:
     anything else present and non-null.  One output row per input row; nothing is shuffled.
     """
     v = F.col("_v")
-    price = _get(v, "price")
-    price_type = F.schema_of_variant(price)
-    captured_raw = _get(v, "captured_at")
-    captured_text = F.when(F.schema_of_variant(captured_raw) == "STRING",
-                           F.try_variant_get(captured_raw, "$", "string"))
-    captured = iso_instant(captured_text)
-    malformed = (~F.col("_is_object")
-                 | _get(v, "store").isNull()
-                 | _get(v, "original_name").isNull()
-                 | F.is_variant_null(_get(v, "original_name"))
-                 | captured.isNull())
+    # Each stage is its own projection: Spark keeps a projection whose expensive results are
+    # used more than once, so the parse, the type probes and the timestamp regex run once per row.
+    stage1 = (records
+              .withColumn("_v", parse_body(F.col("body")))
+              .select("import_id", "file_path", "record_pos", "_v",
+                      is_json_object(F.col("body"), v).alias("_is_object"),
+                      _get(v, "price").alias("_price"),
+                      _get(v, "captured_at").alias("_captured"),
+                      _get(v, "store").isNull().alias("_no_store"),
+                      _get(v, "original_name").alias("_name")))
+    price, price_type = F.col("_price"), F.col("_price_type")
+    stage2 = stage1.select(
+        "*", F.schema_of_variant(price).alias("_price_type"),
+        iso_instant(F.when(F.schema_of_variant(F.col("_captured")) == "STRING",
+                           F.try_variant_get(F.col("_captured"), "$", "string"))).alias("_instant"))
+    malformed = (~F.col("_is_object") | F.col("_no_store") | F.col("_name").isNull()
+                 | F.is_variant_null(F.col("_name")) | F.col("_instant").isNull())
     numeric = price_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") \
         | price_type.startswith("DECIMAL")
-    return (records
-            .withColumn("_v", parse_body(F.col("body")))
-            .withColumn("_is_object", is_json_object(F.col("body"), F.col("_v")))
-            .select(
-                "import_id", "file_path", "record_pos",
-                _text(v, "store").alias("store"),
-                _text(v, "original_name").alias("original_name"),
-                F.when(price_type == "STRING", F.try_variant_get(price, "$", "string")).alias("price_text"),
-                F.when(numeric, F.try_variant_get(price, "$", "double")).alias("price_number"),
-                (price.isNotNull() & ~F.is_variant_null(price) & (price_type != "STRING") & ~numeric)
-                .alias("price_is_other"),
-                F.when(~malformed, captured).alias("captured_at"),
-                *[_optional(v, key, alias).alias(key) for key, alias in OPTIONAL_FIELDS],
-                F.when(malformed, F.lit("malformed")).alias("reject_reason"),
-            ))
+    stage3 = stage2.select("*", malformed.alias("_malformed"))
+    return stage3.select(
+        "import_id", "file_path", "record_pos",
+        _text(v, "store").alias("store"),
+        _text(v, "original_name").alias("original_name"),
+        F.when(price_type == "STRING", F.try_variant_get(price, "$", "string")).alias("price_text"),
+        F.when(numeric, F.try_variant_get(price, "$", "double")).alias("price_number"),
+        (price.isNotNull() & ~F.is_variant_null(price) & (price_type != "STRING") & ~numeric)
+        .alias("price_is_other"),
+        F.when(~F.col("_malformed"), F.col("_instant")).alias("captured_at"),
+        *[_optional(v, key, alias).alias(key) for key, alias in OPTIONAL_FIELDS],
+        F.when(F.col("_malformed"), F.lit("malformed")).alias("reject_reason"),
+    )
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
