@@ -106,3 +106,22 @@ def runs_daily_summary(manifests: DataFrame) -> DataFrame:
                  F.sum("total_records").cast("bigint").alias("total_records"),
                  F.sum("valid_records").cast("bigint").alias("valid_records")))
 
+
+
+# Reference SQL (DuckDB dialect) stating what two of these reports return, used by the tests.
+RERUN_PENDING_SQL = """
+SELECT r.import_id, r.request_id, r.job_name, r.source_kind, r.started_at
+FROM import_runs r
+WHERE r.source_kind <> 'legacy_html'
+  AND r.request_id = (SELECT min(r2.request_id) FROM import_runs r2
+                      WHERE r2.import_id = r.import_id AND r2.source_kind <> 'legacy_html')
+  AND r.import_id NOT IN (SELECT import_id FROM manifest_log)
+"""
+
+MANIFEST_CONFLICTS_SQL = """
+SELECT import_id, count(*) AS versions, list_sort(list(DISTINCT status)) AS statuses,
+       min(started_at) AS first_started_at, max(finished_at) AS last_finished_at
+FROM (SELECT DISTINCT * FROM manifest_log)
+GROUP BY import_id
+HAVING count(*) >= 2
+"""
