@@ -49,14 +49,33 @@ def unit_prices(valid: DataFrame) -> DataFrame:
             .filter(F.col("unit_basis").isNotNull()))
 
 
-def price_changes(valid: DataFrame) -> DataFrame:
-    """Each record whose price differs from the previous record of the same store product."""
-    w = Window.partitionBy("store", "source_id").orderBy("captured_at", "file_path", "record_pos")
-    prev_price = F.lag("price_amount").over(w)
-    prev_time = F.lag("captured_at").over(w)
-    return (valid.filter(F.col("source_id").isNotNull())
-            .select("store", "source_id", "captured_at", "price_amount", "file_path", "record_pos",
-                    prev_price.alias("previous_price"), prev_time.alias("previous_captured_at"))
+def price_changes(valid: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+    """Each record whose price differs from the previous record of the same store product.
+
+    The ordering window is split by capture day as well as by product, so a product with a very
+    large share of records is spread over one task per day instead of one task.  The first
+    record of each day takes its predecessor from the last record of the product's previous
+    non-empty day, found on a small per-(product, day) table.
+    """
+    order = ["captured_at", "file_path", "record_pos"]
+    keyed = (valid.filter(F.col("source_id").isNotNull())
+             .select("store", "source_id", "captured_at", "price_amount", "file_path", "record_pos")
+             .withColumn("_b", F.floor(F.unix_seconds("captured_at") / bucket_seconds)))
+    w = Window.partitionBy("store", "source_id", "_b").orderBy(*order)
+    rows = (keyed.withColumn("_rn", F.row_number().over(w))
+            .withColumn("_prev_price", F.lag("price_amount").over(w))
+            .withColumn("_prev_time", F.lag("captured_at").over(w)))
+    last = (keyed.groupBy("store", "source_id", "_b")
+            .agg(F.max(F.struct(*order, "price_amount")).alias("_last")))
+    carry = (last.withColumn("_carry", F.lag("_last").over(Window.partitionBy("store", "source_id").orderBy("_b")))
+             .select("store", "source_id", "_b", "_carry"))
+    firsts = rows.filter(F.col("_rn") == 1).join(carry, ["store", "source_id", "_b"], "left")
+    rest = rows.filter(F.col("_rn") > 1).withColumn("_carry", F.lit(None).cast(carry.schema["_carry"].dataType))
+    both = firsts.unionByName(rest)
+    prev_price = F.when(F.col("_rn") == 1, F.col("_carry.price_amount")).otherwise(F.col("_prev_price"))
+    prev_time = F.when(F.col("_rn") == 1, F.col("_carry.captured_at")).otherwise(F.col("_prev_time"))
+    return (both.select("store", "source_id", "captured_at", "price_amount", "file_path", "record_pos",
+                        prev_price.alias("previous_price"), prev_time.alias("previous_captured_at"))
             .filter(F.col("previous_price").isNotNull() & (F.col("previous_price") != F.col("price_amount")))
             .select("store", "source_id", "previous_captured_at", "captured_at", "previous_price",
                     "price_amount",

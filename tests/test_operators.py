@@ -139,3 +139,18 @@ def test_html_tiles_on_odd_pages():
                             '<div> Zuivel </div></span></a><a class="category-card"><span class="category-card__label">'
                             '<div>Geen link</div></span></a>', "https://shop.example/index")
     assert cards == [{"category_name": "Zuivel", "url": "https://shop.example/c/zuivel"}]
+
+
+def test_price_changes_across_day_buckets(spark):
+    from shelfline.operators import analytics
+    cols = "store string, source_id string, captured_at timestamp, price_amount decimal(18,2), file_path string, " \
+           "record_pos long"
+    base = dt.datetime(2026, 3, 1, 23, 0)
+    prices = ["1.00", "1.00", "1.20", "1.10", "1.10", "0.00", "0.50"]
+    rows = [("ALDI", "p", base + dt.timedelta(hours=7 * i), Decimal(p), "f", i) for i, p in enumerate(prices)]
+    rows += [("ALDI", "q", base, Decimal("2.00"), "g", 0), ("ALDI", None, base, Decimal("9.00"), "g", 1)]
+    got = analytics.price_changes(spark.createDataFrame(rows, cols)).orderBy("record_pos").collect()
+    assert [(r.record_pos, str(r.previous_price), str(r.price_amount)) for r in got] == [
+        (2, "1.00", "1.20"), (3, "1.20", "1.10"), (5, "1.10", "0.00"), (6, "0.00", "0.50")]
+    assert got[-1].change_pct is None
+    assert abs(got[0].change_pct - 20.0) < 1e-9
