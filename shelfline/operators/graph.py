@@ -40,27 +40,31 @@ def reachable(edges: DataFrame, seeds: DataFrame, expandable: DataFrame, max_rou
     return visited
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Smallest-label propagation: ``node_id -> component`` (the smallest node_id it connects to).
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Components of an undirected graph: ``node -> component``, the smallest node it is linked to.
 
-    nodes: ``node_id``; edges: ``a, b`` (undirected).  Every round each node takes the smallest
-    label among itself and its neighbours; it stops when no label changes, so chains of any
-    length converge.  Each round is one join and one aggregation over the edges.
+    edges: ``a, b`` of any orderable type; nodes without edges are not returned.  Each round links
+    the larger neighbours of every node to its smallest neighbour, then the smaller ones, which
+    roughly halves the length of every path; it ends when all nodes hang directly on their
+    component's smallest.  A node with very many links costs one row per link and round, and its
+    minimum is pre-aggregated, so no task has to hold them together.
     """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")) \
-        .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    both = _cut(both.distinct().repartition("src"))
-    labels = _cut(nodes.select("node_id", F.col("node_id").alias("label")))
-    for _ in range(max_rounds):
-        offered = (both.join(labels, both.src == labels.node_id)
-                   .select(F.col("dst").alias("node_id"), F.col("label").alias("offer")))
-        best = offered.groupBy("node_id").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "node_id", "left")
-                   .select("node_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed")))
-        updated = _cut(updated)
-        changed = not updated.filter("_changed").isEmpty()
-        labels = _cut(updated.drop("_changed"))
-        if not changed:
+    links = _cut(edges.filter("a <> b")
+                 .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
+        lowest = both.groupBy("node").agg(F.min("parent").alias("low"))
+        larger = (both.filter("parent > node").join(lowest, "node")
+                  .select(F.col("parent").alias("node"), F.least("low", "node").alias("parent")))
+        larger = _cut(larger.distinct())
+        lowest = larger.groupBy("node").agg(F.min("parent").alias("low"))
+        smaller = larger.join(lowest, "node").select(F.col("parent").alias("node"), F.col("low").alias("parent"))
+        links = _cut(smaller.filter("node <> parent")
+                     .unionByName(lowest.select("node", F.col("low").alias("parent"))).distinct())
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    return labels.withColumnRenamed("label", "component")
+        state = now
+    roots = links.select("parent").distinct().select(F.col("parent").alias("node"), F.col("parent").alias("component"))
+    return links.select("node", F.col("parent").alias("component")).unionByName(roots)

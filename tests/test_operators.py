@@ -47,12 +47,11 @@ def test_reachability_ends_on_cycles(spark):
 
 
 def test_connected_components_long_chain(spark):
-    n = 12
-    nodes = spark.createDataFrame([(f"n{i:02d}",) for i in range(n)] + [("solo",)], "node_id string")
-    edges = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(n - 1)], "a string, b string")
-    comps = {r.node_id: r.component for r in graph.connected_components(nodes, edges).collect()}
-    assert {comps[f"n{i:02d}"] for i in range(n)} == {"n00"}
-    assert comps["solo"] == "solo"
+    chain = [(n, n + 1) for n in range(10, 60)]
+    star = [(100, n) for n in range(101, 130)]
+    edges = spark.createDataFrame(chain + star + [(200, 200), (101, 100)], "a long, b long")
+    comps = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    assert comps == {**{n: 10 for n in range(10, 61)}, **{n: 100 for n in range(100, 130)}}
 
 
 def test_keep_deepest_never_merges_blank_ids(spark):
