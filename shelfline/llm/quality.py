@@ -1,7 +1,8 @@
 """A text quality classifier: learned subword embeddings, averaged per document, with a softmax output.
 
 A document's features are hashed: every word, every pair of neighbouring words, and every run of
-three and four bytes inside a word.  Each hash bucket has a learned vector; a document is the mean of
+three and four bytes inside a word.  A word followed by itself is the same feature whatever the word,
+so that repetition is learned as such.  Each hash bucket has a learned vector; a document is the mean of
 its features' vectors, and a linear layer with softmax turns it into a score.  Case and punctuation
 count, as they tell clean prose from junk.
 """
@@ -62,7 +63,9 @@ def _positions(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     paired = np.ones(len(hashes), bool)
     ends = words.starts[1:][words.starts[1:] > words.starts[:-1]]
     paired[ends - 1] = False
-    return _bucket(hashes, 1), _bucket(hashes * np.uint64(31) + np.append(hashes[1:], hashes[:1]), 2), paired
+    behind = np.append(hashes[1:], hashes[:1])
+    pairs = np.where(hashes == behind, np.uint64(0), hashes * np.uint64(31) + behind)
+    return _bucket(hashes, 1), _bucket(pairs, 2), paired
 
 
 def _features(batches):
@@ -88,7 +91,7 @@ def _features(batches):
             ["doc_id", "label", "buckets", "shares"])
 
 
-def fit(labels: np.ndarray, buckets: list[np.ndarray], shares: list[np.ndarray], epochs: int = 10,
+def fit(labels: np.ndarray, buckets: list[np.ndarray], shares: list[np.ndarray], epochs: int = 6,
         rate: float = 0.5, seed: int = 3) -> Model:
     """Stochastic gradient descent on the log loss, one document at a time, with a falling rate.
 
