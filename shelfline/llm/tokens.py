@@ -29,12 +29,12 @@ class Encoder:
 
     For byte-level tokenizers that split at word boundaries: there, a space after a visible character
     always begins a new unit.  Texts are cut at such spaces, each distinct piece is encoded once and
-    remembered, and the ids are put together again - the same ids, several times faster.  At most
-    ``remember`` pieces are held; beyond that the memory starts anew.  A special token's string in a
-    text is ordinary text.
+    remembered, and the ids are put together again - the same ids, several times faster.  Once more
+    than ``remember`` pieces are held, those met in one batch only are forgotten.  A special token's
+    string in a text is ordinary text.
     """
 
-    def __init__(self, path: str, remember: int = 800_000):
+    def __init__(self, path: str, remember: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
@@ -44,11 +44,25 @@ class Encoder:
         self.token_bytes = np.zeros(max(vocab.values()) + 1, np.int64)
         self.token_bytes[list(vocab.values())] = list(map(len, vocab))  # one character stands for each byte
         self.remember = remember
-        self._forget()
+        self.known: dict[bytes, int] = {}
+        self.ids, self.begins, self.sizes, self.uses = (np.zeros(0, t) for t in ("u4", "i8", "i8", "i4"))
+
+    def _gather(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these entries one behind the other, and where each entry's end."""
+        counts = self.sizes[entries]
+        ends = np.cumsum(counts)
+        return self.ids[np.repeat(self.begins[entries] - ends + counts, counts) + np.arange(ends[-1])], ends
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids, self.begins, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        """Keep the pieces met in several batches, unless they alone fill half of the memory."""
+        keep = np.flatnonzero(self.uses > 1)
+        if not 0 < len(keep) <= self.remember // 2:
+            keep = keep[:0]
+        names = list(self.known)
+        self.known = {names[k]: n for n, k in enumerate(keep)}
+        ids, ends = self._gather(keep) if len(keep) else (self.ids[:0], self.begins[:0])
+        self.sizes = self.sizes[keep]
+        self.ids, self.begins, self.uses = ids, ends - self.sizes, np.ones(len(keep), np.int32)
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode new pieces: those that start and end like a word in one go, each other one by itself."""
@@ -66,6 +80,7 @@ class Encoder:
         self.known.update(zip(run + alone, range(len(self.sizes), len(self.sizes) + len(pieces))))
         self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
+        self.uses = np.concatenate([self.uses, np.zeros(len(sizes), np.int32)])
         self.ids = np.concatenate([self.ids, *ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,14 +95,11 @@ class Encoder:
         pieces = pa.Array.from_buffers(pa.binary(), len(places), [
             None, pa.py_buffer(np.append(places, len(data)).astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
-        new = [p for p in distinct if p not in self.known]
-        if len(self.known) + len(new) > self.remember:
+        if len(self.known) > self.remember:
             self._forget()
-            new = distinct
-        if new:
+        if new := [p for p in distinct if p not in self.known]:
             self._learn(new)
-        entry = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
-        counts = self.sizes[entry]
-        ends = np.cumsum(counts)
-        ids = self.ids[np.repeat(self.begins[entry] - ends + counts, counts) + np.arange(ends[-1])]
+        entry = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        self.uses[entry] += 1
+        ids, ends = self._gather(entry[pieces.indices.to_numpy()])
         return ids, np.append(0, ends)[np.searchsorted(places, offsets)]
