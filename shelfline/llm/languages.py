@@ -46,6 +46,8 @@ def _log_frequencies(counts: np.ndarray) -> np.ndarray:
 
 def build_model(counts: dict[tuple[str, str], int]) -> Model:
     """From how often each (language, word) was seen."""
+    if not counts:
+        return Model([], {}, {}, np.zeros((0, 0), np.float32))
     languages = sorted({language for language, _ in counts})
     column = {language: k for k, language in enumerate(languages)}
     words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
@@ -113,6 +115,8 @@ class Judge:
 
     def judge(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Each text's language and how sure it is, from 0 to 1."""
+        if not self.model.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         words = split_words(texts)
         distinct = words.vocab.to_pylist()
         new = [w for w in distinct if w not in self.known]
@@ -125,8 +129,6 @@ class Judge:
         total = np.zeros((len(words.codes) + 1, self.scores.shape[1]))
         np.cumsum(self.scores[entry], axis=0, out=total[1:])
         sums = np.diff(total[words.starts], axis=0)
-        if not self.model.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         best = sums[:, :-1].argmax(axis=1)
         sure = 1 / np.exp(sums[:, :-1] - sums[:, :-1].max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = sums[:, -1] > 0.5

@@ -56,6 +56,8 @@ def _cells(pivots: np.ndarray, longest: int, width: int):
 def _bounds(centres: np.ndarray, radii: dict[int, float], nearest: dict[int, list[float]],
             k: int) -> list[tuple[int, int, float, float]]:
     """Per cell of queries and cell of vectors: the least and greatest distance to the pivot that matter."""
+    if not nearest:
+        return []
     between = np.sqrt(((centres[:, None] - centres[None]) ** 2).sum(axis=2))
     rows = []
     for cell, radius in radii.items():

@@ -101,6 +101,8 @@ def fit(labels: np.ndarray, buckets: list[np.ndarray], shares: list[np.ndarray],
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH))
     output = rng.uniform(-1 / WIDTH, 1 / WIDTH, (WIDTH, 2))
+    if not len(labels):
+        return Model(vectors, np.zeros((WIDTH, 2)), np.zeros(2))
     seen = np.bincount(labels, minlength=2) + 1.0
     bias = np.log(seen / seen.sum())
     steps = max(epochs * len(labels), 1)
