@@ -101,7 +101,7 @@ def quantity(cleaned: Column) -> Column:
 
 # 'YYYY-MM-DD', optionally 'T' or ' ' and 'hh:mm', optional ':ss' with up to 6 fraction digits,
 # optional 'Z' or '+hh:mm' / '-hh:mm'.
-ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(?::(\d{2})(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(?::(\d{2})(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def iso_instant(text: Column) -> Column:
@@ -121,7 +121,7 @@ def iso_instant(text: Column) -> Column:
 
 # An absolute http(s) URL: scheme in any case, a host without white space, '/', '?' or '#',
 # then optionally '/', '?' or '#' and any text without white space.
-ABSOLUTE_URL = rf"(?U)^[hH][tT][tT][pP][sS]?://[^{WS}/?#]+(?:[/?#][^{WS}]*)?$"
+ABSOLUTE_URL = rf"(?U)^[hH][tT][tT][pP][sS]?://[^{WS}/?#]+(?:[/?#][^{WS}]*)?\z"
 
 
 def is_absolute_url(url: Column) -> Column:
@@ -140,4 +140,4 @@ def utc_hour(ts: Column) -> Column:
 
 def is_real_date(text: Column) -> Column:
     """True when the text is a real calendar date written YYYY-MM-DD."""
-    return text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
+    return text.rlike(r"^\d{4}-\d{2}-\d{2}\z") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()

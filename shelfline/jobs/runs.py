@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ..operators import offers as offer_ops
 from ..operators import runs as run_ops
+from ..operators.analytics import first_request
 from ..plans import imports
 from ..tables import load
+from . import catalog
 
 # Defaults for the dated reports when no day or cutoff is given.
 DEFAULT_OFFER_DAY = dt.date(2026, 2, 14)
@@ -41,6 +43,14 @@ def validate_offers(spark: SparkSession, root: str) -> DataFrame:
     return offer_ops.validate_offers(load(spark, root, "offer_rows")).select("offer_row_id", "import_id", "violations")
 
 
+def validate_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Check every requested price and offer batch before it is used."""
+    requests = load(spark, root, "import_runs").filter(F.col("source_kind").isin("file", "offers"))
+    offers = offer_ops.validate_offers(offer_ops.distinct_offers(load(spark, root, "offer_rows")))
+    return run_ops.check_batches(first_request(requests), catalog.valid_catalog(spark, root),
+                                 offers.filter(F.size("violations") == 0))
+
+
 def offers_active_on_day(spark: SparkSession, root: str, day=DEFAULT_OFFER_DAY) -> DataFrame:
     return offer_ops.offers_active_on_day(load(spark, root, "offer_rows"), day)
 

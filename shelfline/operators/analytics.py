@@ -7,6 +7,8 @@ rows still reduces to a handful of rows per task before the shuffle.  Sketch-bas
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def listing_quality_by_group(catalog: DataFrame) -> DataFrame:
                  F.count_if(~usable).alias("rejected"),
                  F.min(price).cast(MONEY).alias("min_price"),
                  F.max(price).cast(MONEY).alias("max_price"),
-                 F.avg(price).cast("double").alias("avg_price")))
+                 F.avg(price.cast("double")).alias("avg_price")))
 
 
 def reject_reasons_by_run(catalog: DataFrame) -> DataFrame:
@@ -94,11 +96,13 @@ def price_outliers(valid: DataFrame, factor: float = 10.0, min_records: int = 3)
     keyed = valid.filter(F.col("source_id").isNotNull())
     medians = (keyed.groupBy("store", "source_id")
                .agg(F.count("*").alias("_n"),
-                    F.expr("percentile_disc(0.5) within group (order by price_amount)").alias("median_price"))
+                    F.expr("percentile_disc(0.5) within group (order by price_amount)").cast(MONEY)
+                    .alias("median_price"))
                .filter((F.col("_n") >= min_records) & (F.col("median_price") > 0)))
     joined = keyed.join(medians, ["store", "source_id"])
-    out = joined.filter((F.col("price_amount") > F.col("median_price") * factor)
-                        | (F.col("price_amount") < F.col("median_price") / factor))
+    times = F.lit(Decimal(str(factor)))  # compared as decimals: exactly ten times is not more than ten times
+    out = joined.filter((F.col("price_amount") > F.col("median_price") * times)
+                        | (F.col("price_amount") * times < F.col("median_price")))
     return out.select("file_path", "record_pos", "store", "source_id", "price_amount",
                       F.col("median_price").cast(MONEY).alias("median_price"),
                       (F.col("price_amount").cast("double") / F.col("median_price").cast("double")).alias("ratio"))

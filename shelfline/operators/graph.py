@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..session import checkpointed as _cut
 
 
-def reachable(edges: DataFrame, seeds: DataFrame, expandable: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def reachable(edges: DataFrame, seeds: DataFrame, expandable: DataFrame) -> DataFrame:
     """Minimal hop counts from seeds over edges, per run.
 
     edges: ``import_id, src, dst``; seeds: ``import_id, node, hops``; expandable: ``import_id,
@@ -25,8 +25,7 @@ def reachable(edges: DataFrame, seeds: DataFrame, expandable: DataFrame, max_rou
     expandable = expandable.select("import_id", "node").distinct()
     visited = _cut(seeds.select("import_id", "node", "hops"))
     frontier = visited
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         step = (frontier.join(expandable, ["import_id", "node"], "left_semi")
                 .join(edges, (frontier.import_id == edges.import_id) & (frontier.node == edges.src))
                 .select(frontier.import_id, F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops"))
@@ -36,7 +35,6 @@ def reachable(edges: DataFrame, seeds: DataFrame, expandable: DataFrame, max_rou
         if frontier.isEmpty():
             break
         visited = _cut(visited.unionByName(frontier))
-        rounds += 1
     return visited
 
 

@@ -125,3 +125,24 @@ FROM (SELECT DISTINCT * FROM manifest_log)
 GROUP BY import_id
 HAVING count(*) >= 2
 """
+
+
+def check_batches(requests: DataFrame, prices: DataFrame, offers: DataFrame) -> DataFrame:
+    """Whether each requested price or offer batch can be used, and the first reason why not.
+
+    requests: one row per run; prices: ``import_id, store`` of valid price records; offers:
+    ``import_id`` of valid offers.  A batch needs a complete header, at least one valid row and, for
+    prices, rows of a single store.
+    """
+    per_run = (prices.select("import_id", "store").unionByName(offers.select("import_id", F.lit(None).alias("store")))
+               .groupBy("import_id", "store").agg(F.count("*").alias("rows"))
+               .groupBy("import_id").agg(F.sum("rows").alias("valid_rows"), F.count("store").alias("store_count")))
+    contract = F.when(F.col("source_kind") == "file", F.lit("price")).when(F.col("source_kind") == "offers", F.lit("offer"))
+    reason = (F.when((F.col("contract") == "offer") & F.col("valid_on").isNull(), F.lit("incomplete_header"))
+              .when(F.col("valid_rows") == 0, F.lit("no_rows"))
+              .when(F.col("store_count") > 1, F.lit("multiple_stores")))
+    return (requests.withColumn("contract", contract).filter(F.col("contract").isNotNull())
+            .join(per_run, "import_id", "left").fillna(0, ["valid_rows", "store_count"])
+            .withColumn("reason", reason)
+            .select("contract", "import_id", "valid_rows", "store_count", F.col("reason").isNull().alias("batch_ok"),
+                    "reason"))

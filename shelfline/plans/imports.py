@@ -41,9 +41,12 @@ class ImportResult:
     written: DataFrame
 
 
-def requested_runs(runs: DataFrame, manifest_log: DataFrame, source_kind: str) -> DataFrame:
+def requested_runs(runs: DataFrame, manifest_log: DataFrame, source_kind: str,
+                   store_slugs: list[str] | None = None) -> DataFrame:
     """Distinct requested runs of a source kind (first request wins), minus ids with a manifest."""
     wanted = runs.filter(F.col("source_kind") == source_kind)
+    if store_slugs is not None:
+        wanted = wanted.filter(F.col("store_slug").isin(*store_slugs))
     return first_request(wanted).join(manifest_log.select("import_id").distinct(), "import_id", "left_anti")
 
 
@@ -129,11 +132,13 @@ def finish(spark: SparkSession, out_root: str, runs: DataFrame, checked: DataFra
     return ImportResult(manifests, written)
 
 
-def import_listing_files(spark: SparkSession, root: str, out_root: str | None = None) -> ImportResult:
+def import_listing_files(spark: SparkSession, root: str, out_root: str | None = None,
+                        store_slugs: list[str] | None = None) -> ImportResult:
     """Import every requested file run: raw layer, normalization, quarantine and one manifest each."""
     out_root = out_root or layers.default_out_root(spark)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "file")
+    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "file",
+                          store_slugs)
     raw = (load(spark, root, "raw_listings").select("import_id", "file_path", "record_pos", "body")
            .join(runs.select("import_id"), "import_id", "left_semi"))
     records = landed.distinct_records(raw)
@@ -191,13 +196,15 @@ def _landed(runs: DataFrame, table: DataFrame) -> DataFrame:
         .fillna({"_landed": False})
 
 
-def import_catalog_crawl(spark: SparkSession, root: str, out_root: str | None = None) -> ImportResult:
+def import_catalog_crawl(spark: SparkSession, root: str, out_root: str | None = None,
+                        store_slugs: list[str] | None = None) -> ImportResult:
     """Import crawled discounter runs: reachable pages, their hits, one listing per product, manifests."""
     from ..jobs.crawl import page_candidates, reachable_from_states
     from ..operators.dedupe import keep_deepest
     from ..sources import pages as page_src
     out_root = out_root or layers.default_out_root(spark)
-    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "pages")
+    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "pages",
+                          store_slugs)
     landed_pages = load(spark, root, "catalog_pages").join(runs.select("import_id"), "import_id", "left_semi")
     states = layers.staged(page_src.page_state(landed_pages).drop("html"), "page-states")
     errors = states.filter(F.col("error").isNotNull()).select("import_id", "page_id", "url", "error", "captured_at")
@@ -228,13 +235,15 @@ def import_catalog_crawl(spark: SparkSession, root: str, out_root: str | None =
     return finish(spark, out_root, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
 
 
-def import_api_catalog(spark: SparkSession, root: str, out_root: str | None = None) -> ImportResult:
+def import_api_catalog(spark: SparkSession, root: str, out_root: str | None = None,
+                        store_slugs: list[str] | None = None) -> ImportResult:
     """Import supermarket API runs: usable responses, category targets, products, one listing per id."""
     from ..jobs.crawl import response_candidates
     from ..operators.dedupe import keep_deepest
     from ..sources import api as api_src
     out_root = out_root or layers.default_out_root(spark)
-    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "responses")
+    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "responses",
+                          store_slugs)
     responses = load(spark, root, "api_responses").join(runs.select("import_id"), "import_id", "left_semi")
     unwrapped = api_src.unwrap(responses)
     broken = (unwrapped.filter(~F.col("usable")).groupBy("import_id")
@@ -277,11 +286,13 @@ def saved_page_records(tiles: DataFrame) -> DataFrame:
     return rec.withColumn("violations", violations)
 
 
-def import_saved_pages(spark: SparkSession, root: str, out_root: str | None = None) -> ImportResult:
+def import_saved_pages(spark: SparkSession, root: str, out_root: str | None = None,
+                        store_slugs: list[str] | None = None) -> ImportResult:
     """Offline import of saved Albert Heijn pages: tiles, saved-page contract, manifests."""
     from ..sources import html as html_src
     out_root = out_root or layers.default_out_root(spark)
-    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "saved_html")
+    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "saved_html",
+                          store_slugs)
     saved = load(spark, root, "saved_pages").join(runs.select("import_id"), "import_id", "left_semi")
     # The saved HTML itself is the raw artifact of the run.
     raw_rows = saved.filter(F.col("layout") == "ah_saved").join(runs.select("import_id", "started_at"), "import_id")
@@ -296,11 +307,13 @@ def import_saved_pages(spark: SparkSession, root: str, out_root: str | None = No
     return finish(spark, out_root, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
 
 
-def import_offers(spark: SparkSession, root: str, out_root: str | None = None) -> ImportResult:
+def import_offers(spark: SparkSession, root: str, out_root: str | None = None,
+                        store_slugs: list[str] | None = None) -> ImportResult:
     """Validate landed offer files: quarantine rejected offers with every broken rule, one manifest per run."""
     from ..operators import offers as offer_ops
     out_root = out_root or layers.default_out_root(spark)
-    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "offers")
+    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "offers",
+                          store_slugs)
     rows = load(spark, root, "offer_rows").join(runs.select("import_id"), "import_id", "left_semi")
     raw_rows = rows.join(runs.select("import_id", "started_at"), "import_id")
     layers.write_layer(raw_rows, out_root, "raw", "started_at")
@@ -332,9 +345,6 @@ def import_all(spark: SparkSession, root: str, out_root: str | None = None,
     out_root = out_root or layers.default_out_root(spark)
     manifests = None
     for importer in IMPORTERS.values():
-        result = importer(spark, root, out_root).manifests
+        result = importer(spark, root, out_root, store_slugs).manifests
         manifests = result if manifests is None else manifests.unionByName(result)
-    if store_slugs is not None:
-        runs = load(spark, root, "import_runs").filter(F.col("store_slug").isin(*store_slugs))
-        manifests = manifests.join(runs.select("import_id").distinct(), "import_id", "left_semi")
     return manifests

@@ -33,10 +33,8 @@ def write_layer(df: DataFrame, out_root: str, layer: str, dated_by: str) -> None
     Rows are not shuffled by run first: a run holding a large share of the rows is written by
     all tasks in parallel instead of by one.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (df.withColumn("run_date", utc_date(F.col(dated_by)))
-     .write.mode("overwrite").partitionBy("run_date", "import_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "import_id")
      .parquet(layer_path(out_root, layer)))
 
 

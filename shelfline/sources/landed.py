@@ -31,8 +31,15 @@ _JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a Variant, or null when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a Variant, or null when it is not exactly one valid JSON value.
+
+    The parser ignores what follows a value.  So the body is parsed as the only element of an array;
+    one that could close that array itself must also parse as an object's value.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    whole = ~body.contains("]") | F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(whole & single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_json_object(body: Column, parsed: Column) -> Column:
