@@ -186,13 +186,15 @@ def test_nearest_vectors_equal_brute_force(spark):
 def test_license_notices_are_found_where_they_stand(spark, empty):
     rng = random.Random(9)
     mit = dict(enumerate(text for _, text in licenses.NOTICES))[3]
-    worn = mit.replace("copy", "version").upper()
+    worn = mit.replace("files", "papers").upper()  # 15 of 16 shingles are left
+    torn = mit.replace("copy", "version")  # 11 of 16: less than three quarters
     texts = ["Released under the MIT License.", f"{made_up_text(rng, 700)}\n{mit} {made_up_text(rng, 90)}",
              f"{made_up_text(rng, 33)} {worn}", "ALL RIGHTS\nreserved", "released under the license", None, "",
-             made_up_text(rng, 4000)]
+             made_up_text(rng, 4000), torn]
     found = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     places = {(r.doc_id, r.license): (r.first_word, r.containment) for r in found}
-    assert set(places) == {(0, "MIT"), (1, "MIT"), (3, "reserved")} | ({(2, "MIT")} & set(places))
+    assert set(places) == {(0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "reserved")}
+    assert places[2, "MIT"] == (33, 15 / 16)
     assert places[0, "MIT"] == (0, 1.0) and places[1, "MIT"] == (700, 1.0)
     assert licenses.find_notices(empty).count() == 0
 
