@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import analytics, normalize
+from ..plans import layers
+from ..session import scratch_path, spread
 from ..sources import landed
-from ..session import spread
 from ..tables import load
 
 RECORD_KEY = landed.RECORD_KEY
@@ -23,15 +24,15 @@ def conformed(spark: SparkSession, root: str) -> DataFrame:
     return landed.conform(landed_records(spark, root)).dropDuplicates(RECORD_KEY)
 
 
-def catalog(spark: SparkSession, root: str, with_violations: bool = False) -> DataFrame:
+def catalog(spark: SparkSession, root: str, with_violations: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every landed record normalized, with its reject reason; one row per record position.
 
     Copies are removed after the narrow parse-and-normalize projection, so the one shuffle moves
     the compact normalized row rather than the landed JSON text.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    rows = normalize.normalize_records(landed.conform(landed_records(spark, root)),
-                                       with_violations=with_violations)
+    rows = normalize.normalize_records(landed.conform(landed_records(spark, root), keep),
+                                       with_violations=with_violations, keep=keep)
     return rows.dropDuplicates(RECORD_KEY)
 
 
@@ -67,8 +68,10 @@ def classify_category_groups(spark: SparkSession, root: str) -> DataFrame:
     return normalize.classify_category_groups(conformed(spark, root))
 
 
-def normalize_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return catalog(spark, root)
+def normalize_catalog(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """All records normalized, and written to a new folder as tables of valid and of quarantined records."""
+    return layers.write_split(catalog(spark, root), out_path or scratch_path(spark, "catalog"),
+                              F.col("reject_reason").isNull())
 
 
 def validate_price_records(spark: SparkSession, root: str) -> DataFrame:
@@ -111,22 +114,23 @@ def duplicate_listings_in_run(spark: SparkSession, root: str) -> DataFrame:
     return analytics.duplicate_listings_in_run(conformed(spark, root))
 
 
-def normalization_audit(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.normalization_audit(catalog(spark, root))
+def normalization_audit(spark: SparkSession, root: str, pairs_path: str | None = None) -> DataFrame:
+    """Counts per run; ``pairs_path``, a new folder, gets every record as landed (``before``) and normalized."""
+    pairs_path = pairs_path or scratch_path(spark, "audit")
+    catalog(spark, root, keep=("body",)).withColumnRenamed("body", "before").write.parquet(pairs_path)
+    return analytics.normalization_audit(spark.read.parquet(pairs_path))
 
 
 def late_landings(spark: SparkSession, root: str, hours: float = 24) -> DataFrame:
     return analytics.late_landings(load(spark, root, "raw_listings"), load(spark, root, "import_runs"), hours)
 
 
-def read_raw_batches(spark: SparkSession, root: str) -> DataFrame:
-    records, _ = landed.read_raw_batches(load(spark, root, "raw_listings"), load(spark, root, "import_runs"))
+def read_raw_batches(spark: SparkSession, root: str, errors_path: str | None = None) -> DataFrame:
+    """Records of readable files; ``errors_path``, a new folder, gets the failed and missing files."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    records, errors = landed.read_raw_batches(load(spark, root, "raw_listings"), load(spark, root, "import_runs"))
+    errors.write.parquet(errors_path or scratch_path(spark, "file-errors"))
     return records
 
 
-def read_raw_batch_errors(spark: SparkSession, root: str) -> DataFrame:
-    _, errors = landed.read_raw_batches(load(spark, root, "raw_listings"), load(spark, root, "import_runs"))
-    return errors
-
-
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "Window")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import graph
 from ..operators.dedupe import keep_deepest
+from ..plans import layers
 from ..sources import api, pages
 from ..tables import load
 
@@ -109,16 +110,16 @@ def response_candidates(products: DataFrame) -> DataFrame:
 
 
 def keep_deepest_listing(spark: SparkSession, root: str) -> DataFrame:
-    states = page_states(spark, root)
+    states = layers.staged(page_states(spark, root).drop("html"), "page-states")
     cands = page_candidates(states, reachable_from_states(states))
-    resp = response_candidates(api_products(unwrapped(spark, root)))
+    resp = response_candidates(api_products(layers.staged(unwrapped(spark, root).drop("body"), "responses")))
     cols = ["origin", "origin_id", "item_pos", "import_id", "store", "source_id", "depth", "seq"]
     kept = keep_deepest(cands.select(*cols).unionByName(resp.select(*cols)))
     return kept.select("origin", "origin_id", "item_pos", "import_id", "store", "source_id", "depth")
 
 
 def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
-    states = page_states(spark, root)
+    states = layers.staged(page_states(spark, root).drop("html"), "page-states")
     reached = reachable_from_states(states)
     root_url = pages.BASE_URL + pages.ROOT_PATH
     landed = states.groupBy("import_id").agg(F.count("*").alias("pages_landed"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.analytics import first_request
-from ..plans import current_prices, imports
+from ..plans import current_prices, imports, layers
 from ..session import scratch_path
 from ..sources import landed
 from ..tables import load
@@ -25,12 +25,13 @@ def file_run_outcomes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
         .join(runs.select("import_id"), "import_id", "left_semi")
     broken = (raw.filter(~landed.is_json_object(F.col("body"), landed.parse_body(F.col("body"))))
               .groupBy("import_id").agg(F.lit("file error: an element is not a JSON object").alias("reason")))
-    rows = catalog_jobs.catalog(spark, root).join(runs.select("import_id"), "import_id", "left_semi")
+    rows = layers.staged(catalog_jobs.catalog(spark, root).join(runs.select("import_id"), "import_id", "left_semi"),
+                         "run-records")
     counts = imports.run_counts(rows, F.col("reject_reason").isNull())
     r = runs.join(raw.select("import_id").distinct().withColumn("_landed", F.lit(True)), "import_id", "left") \
         .fillna({"_landed": False})
-    manifests = imports.decide(r, counts, broken, F.col("job_name"), "", check_store=True)
-    return manifests.join(runs.select("import_id", "store_slug"), "import_id"), rows
+    manifests = imports.decide(r, counts, broken, F.col("job_name"), layers.Target("", ""), check_store=True)
+    return layers.staged(manifests.join(runs.select("import_id", "store_slug"), "import_id"), "run-outcomes"), rows
 
 
 def successful_file_runs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +68,8 @@ def new_and_delisted_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_tree_diff(spark: SparkSession, root: str) -> DataFrame:
-    tree = category_tree(unwrapped(spark, root)).select("import_id", "friendly_url").distinct()
+    tree = layers.staged(category_tree(layers.staged(unwrapped(spark, root).drop("body"), "responses"))
+                         .select("import_id", "friendly_url").distinct(), "category-tree")
     req = first_request(load(spark, root, "import_runs")).select("import_id", "started_at")
     runs = tree.select("import_id").distinct().join(req, "import_id")
     order = Window.orderBy("started_at", "import_id")
@@ -87,5 +89,5 @@ def category_tree_diff(spark: SparkSession, root: str) -> DataFrame:
 def upsert_current_prices(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Merge every run's valid records into the stored current-price table, one merge per run."""
     table_path = table_path or scratch_path(spark, "current-prices")
-    valid = catalog_jobs.valid_catalog(spark, root)
+    valid = layers.staged(catalog_jobs.valid_catalog(spark, root), "valid-records")
     return current_prices.merge_into(spark, table_path, valid)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ..operators import offers as offer_ops
 from ..operators import runs as run_ops
 from ..operators.analytics import first_request
-from ..plans import imports
+from ..plans import imports, layers
+from ..session import scratch_path
 from ..tables import load
 from . import catalog
 
@@ -39,8 +40,11 @@ def rerun_pending_imports(spark: SparkSession, root: str) -> DataFrame:
     return run_ops.rerun_pending_imports(load(spark, root, "import_runs"), load(spark, root, "manifest_log"))
 
 
-def validate_offers(spark: SparkSession, root: str) -> DataFrame:
-    return offer_ops.validate_offers(load(spark, root, "offer_rows")).select("offer_row_id", "import_id", "violations")
+def validate_offers(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Broken rules per offer; ``out_path``, a new folder, gets the tables of valid and quarantined offers."""
+    checked = offer_ops.validate_offers(load(spark, root, "offer_rows"))
+    return layers.write_split(checked, out_path or scratch_path(spark, "offers"), F.size("violations") == 0).select(
+        "offer_row_id", "import_id", "violations")
 
 
 def validate_batches(spark: SparkSession, root: str) -> DataFrame:

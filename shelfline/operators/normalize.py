@@ -133,11 +133,12 @@ CATALOG_COLUMNS = ["import_id", "file_path", "record_pos", "source_id", "store",
 
 
 def normalize_records(conformed: DataFrame, aliases: dict[str, str] | None = None,
-                      with_violations: bool = False) -> DataFrame:
+                      with_violations: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply every normalization to conformed rows and give each row one reject reason.
 
     Reasons, first match wins: 'malformed', 'unknown_store', 'empty_name', 'bad_price',
     'contract' (a price-record rule is broken); null means a valid price record.
+    Columns named in ``keep`` are passed on.
     """
     n = with_nfkc(conformed, ["original_name", "quantity_text", "category_group", "category"])
     # Separate projections for results used more than once (cleaned texts, the parsed pack size,
@@ -163,7 +164,7 @@ def normalize_records(conformed: DataFrame, aliases: dict[str, str] | None = Non
         F.col("price_amount_").alias("price_amount"),
         F.col("_q.value").alias("quantity_value"), F.col("_q.unit").alias("quantity_unit"),
         "product_url", "image_url", "captured_at",
-        F.col("reject_reason").alias("_conform_reason"))
+        F.col("reject_reason").alias("_conform_reason"), *keep)
     violations = price_violations(F.col("store"), F.col("original_name"), F.col("normalized_name"),
                                   F.col("price_amount"), F.col("quantity_value"),
                                   F.col("product_url"), F.col("image_url"), F.col("captured_at"))
@@ -175,7 +176,7 @@ def normalize_records(conformed: DataFrame, aliases: dict[str, str] | None = Non
               .when(F.size("violations") > 0, F.lit("contract")))
     out = out.withColumn("reject_reason", reason)
     cols = CATALOG_COLUMNS + (["violations"] if with_violations else [])
-    return out.select(*cols)
+    return out.select(*cols, *keep)
 
 
 def validate_price_records(catalog: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
+
 CURRENT_COLUMNS = ["store", "source_id", "normalized_name", "price_amount", "quantity_value", "quantity_unit",
                    "captured_at", "first_seen_at", "observations", "import_id"]
 
@@ -63,30 +65,24 @@ def merge_into(spark: SparkSession, table_path: str, valid: DataFrame) -> DataFr
     Each merge writes a new numbered version (state and ledger) next to the old ones and then
     reads it back, so a failed merge leaves the previous version intact.
     """
-    version = _latest_version(spark, table_path)
+    version = max((n for n, done in _versions(spark, f"{table_path}/state").items() if done), default=None)
     state = ledger = None
     if version is not None:
         state = spark.read.parquet(f"{table_path}/state/version={version}")
         ledger = spark.read.parquet(f"{table_path}/ledger/version={version}")
     new_state, new_ledger = merge(state, ledger, valid)
-    nxt = 0 if version is None else version + 1
-    new_ledger.write.mode("overwrite").parquet(f"{table_path}/ledger/version={nxt}")
-    new_state.write.mode("overwrite").parquet(f"{table_path}/state/version={nxt}")
-    return current_view(spark.read.parquet(f"{table_path}/state/version={nxt}"))
-
-
-def _latest_version(spark: SparkSession, table_path: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{table_path}/state")
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version="):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                versions.append(int(name.split("=", 1)[1]))
-    return max(versions) if versions else None
+    new = max(_versions(spark, f"{table_path}/ledger"), default=-1) + 1
+    new_ledger.write.parquet(f"{table_path}/ledger/version={new}")
+    new_state.write.parquet(f"{table_path}/state/version={new}")
+    return current_view(spark.read.parquet(f"{table_path}/state/version={new}"))
+
+
+def _versions(spark: SparkSession, folder: str) -> dict[int, bool]:
+    """The numbers of the versions in a folder, and whether each was written to its end."""
+    if not path_exists(spark, folder):
+        return {}
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    names = [s.getPath().getName() for s in
+             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
+    return {int(name.split("=", 1)[1]): path_exists(spark, f"{folder}/{name}/_SUCCESS")
+            for name in names if name.startswith("version=")}

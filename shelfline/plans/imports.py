@@ -50,6 +50,14 @@ def requested_runs(runs: DataFrame, manifest_log: DataFrame, source_kind: str,
     return first_request(wanted).join(manifest_log.select("import_id").distinct(), "import_id", "left_anti")
 
 
+def new_runs(spark: SparkSession, root: str, target: layers.Target, source_kind: str,
+             store_slugs: list[str] | None) -> DataFrame:
+    """The requested runs that have a manifest neither in the landed log nor in the folder written to."""
+    recorded = load(spark, root, "manifest_log").select("import_id").unionByName(
+        layers.finished_runs(spark, target.root).select("import_id"))
+    return layers.staged(requested_runs(load(spark, root, "import_runs"), recorded, source_kind, store_slugs), "requests")
+
+
 def slug_store(slug: Column) -> Column:
     return F.try_element_at(F.create_map(*[F.lit(x) for kv in SLUG_STORES.items() for x in kv]), slug)
 
@@ -64,7 +72,7 @@ def run_counts(checked: DataFrame, valid: Column) -> DataFrame:
 
 
 def decide(runs: DataFrame, counts: DataFrame, pre_failures: DataFrame | None, job_name: Column,
-           out_root: str, check_store: bool = False, single_store: bool = True,
+           target: layers.Target, check_store: bool = False, single_store: bool = True,
            extra_failure: tuple[Column, Column] | None = None) -> DataFrame:
     """Manifest rows for ``runs`` from their counts.
 
@@ -99,9 +107,9 @@ def decide(runs: DataFrame, counts: DataFrame, pre_failures: DataFrame | None, j
            .withColumn("invalid_records", (F.col("total_records") - F.col("_valid_count")).cast("bigint"))
            .withColumn("job_name", job_name)
            .withColumn("raw_artifact_path",
-                       F.when(F.col("_landed"), layers.partition_path(out_root, "raw", started_date, F.col("import_id"))))
+                       F.when(F.col("_landed"), layers.partition_path(target, "raw", started_date, F.col("import_id"))))
            .withColumn("normalized_artifact_path",
-                       F.when(~failed, layers.partition_path(out_root, "normalized", started_date,
+                       F.when(~failed, layers.partition_path(target, "normalized", started_date,
                                                              F.col("import_id")))))
     return out.select(*MANIFEST_COLUMNS)
 
@@ -111,7 +119,7 @@ def written_counts(df: DataFrame, layer: str, dated_by: str) -> DataFrame:
             .agg(F.count("*").alias("rows_written")))
 
 
-def finish(spark: SparkSession, out_root: str, runs: DataFrame, checked: DataFrame, manifests: DataFrame,
+def finish(spark: SparkSession, target: layers.Target, runs: DataFrame, checked: DataFrame, manifests: DataFrame,
            raw_written: DataFrame | None) -> ImportResult:
     """Write normalized and quarantined rows, then the manifests, and report what was written."""
     manifests = layers.staged(manifests, "manifests-stage")
@@ -119,9 +127,9 @@ def finish(spark: SparkSession, out_root: str, runs: DataFrame, checked: DataFra
     dated = checked.join(runs.select("import_id", "started_at"), "import_id")
     normalized_rows = dated.filter(F.col("reject_reason").isNull()).join(ok_runs, "import_id", "left_semi")
     rejected_rows = dated.filter(F.col("reject_reason").isNotNull())
-    layers.write_layer(normalized_rows, out_root, "normalized", "started_at")
-    layers.write_layer(rejected_rows, out_root, "quarantine", "started_at")
-    layers.write_layer(manifests, out_root, "manifests", "finished_at")
+    normalized_rows = layers.write_layer(normalized_rows, target, "normalized", "started_at")
+    layers.write_layer(rejected_rows, target, "quarantine", "started_at")
+    layers.write_layer(manifests, target, "manifests", "finished_at")
     counts = [written_counts(normalized_rows, "normalized", "started_at"),
               written_counts(manifests, "manifests", "finished_at")]
     if raw_written is not None:
@@ -135,10 +143,9 @@ def finish(spark: SparkSession, out_root: str, runs: DataFrame, checked: DataFra
 def import_listing_files(spark: SparkSession, root: str, out_root: str | None = None,
                         store_slugs: list[str] | None = None) -> ImportResult:
     """Import every requested file run: raw layer, normalization, quarantine and one manifest each."""
-    out_root = out_root or layers.default_out_root(spark)
+    target = layers.new_target(spark, out_root)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "file",
-                          store_slugs)
+    runs = new_runs(spark, root, target, "file", store_slugs)
     raw = (load(spark, root, "raw_listings").select("import_id", "file_path", "record_pos", "body")
            .join(runs.select("import_id"), "import_id", "left_semi"))
     records = landed.distinct_records(raw)
@@ -147,16 +154,15 @@ def import_listing_files(spark: SparkSession, root: str, out_root: str | None =
     landed_runs = raw.select("import_id").distinct().withColumn("_landed", F.lit(True))
     # Raw layer first, before any normalization; a run with a broken file writes nothing.
     raw_rows = records.join(broken, "import_id", "left_anti").join(runs.select("import_id", "started_at"), "import_id")
-    raw_rows = layers.staged(raw_rows, "raw-stage")
-    layers.write_layer(raw_rows, out_root, "raw", "started_at")
+    raw_rows = layers.write_layer(raw_rows, target, "raw", "started_at")
     raw_written = written_counts(raw_rows, "raw", "started_at")
     checked = layers.staged(
         normalize.normalize_records(landed.conform(raw_rows.select("import_id", "file_path", "record_pos", "body"))),
         "checked-stage")
     counts = run_counts(checked, F.col("reject_reason").isNull())
     r = runs.join(landed_runs, "import_id", "left").fillna({"_landed": False})
-    manifests = decide(r, counts, broken, F.col("job_name"), out_root, check_store=True)
-    return finish(spark, out_root, runs, checked, manifests, raw_written)
+    manifests = decide(r, counts, broken, F.col("job_name"), target, check_store=True)
+    return finish(spark, target, runs, checked, manifests, raw_written)
 
 
 RAW_PRODUCT_COLUMNS = ["import_id", "file_path", "record_pos", "store", "original_name", "price_text",
@@ -202,13 +208,12 @@ def import_catalog_crawl(spark: SparkSession, root: str, out_root: str | None =
     from ..jobs.crawl import page_candidates, reachable_from_states
     from ..operators.dedupe import keep_deepest
     from ..sources import pages as page_src
-    out_root = out_root or layers.default_out_root(spark)
-    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "pages",
-                          store_slugs)
+    target = layers.new_target(spark, out_root)
+    runs = new_runs(spark, root, target, "pages", store_slugs)
     landed_pages = load(spark, root, "catalog_pages").join(runs.select("import_id"), "import_id", "left_semi")
     states = layers.staged(page_src.page_state(landed_pages).drop("html"), "page-states")
     errors = states.filter(F.col("error").isNotNull()).select("import_id", "page_id", "url", "error", "captured_at")
-    layers.write_layer(errors.join(runs.select("import_id", "started_at"), "import_id"), out_root,
+    layers.write_layer(errors.join(runs.select("import_id", "started_at"), "import_id"), target,
                        "page_errors", "started_at")
     reached = reachable_from_states(states)
     cands = page_candidates(states, reached)
@@ -218,8 +223,7 @@ def import_catalog_crawl(spark: SparkSession, root: str, out_root: str | None =
     listings = cands.join(kept, ["page_id", "hit_pos"], "left_semi")
     records = as_raw_products(listings, file_path=F.concat(F.lit("page:"), F.col("page_id").cast("string")),
                               record_pos=F.col("hit_pos"), price_number=F.col("price"))
-    raw_rows = layers.staged(records.join(runs.select("import_id", "started_at"), "import_id"), "crawl-raw")
-    layers.write_layer(raw_rows, out_root, "raw", "started_at")
+    raw_rows = layers.write_layer(records.join(runs.select("import_id", "started_at"), "import_id"), target, "raw", "started_at")
     checked = layers.staged(normalize.normalize_records(raw_rows.drop("started_at")), "crawl-checked")
     root_url = page_src.BASE_URL + page_src.ROOT_PATH
     readable_root = (states.filter(F.col("url") == root_url)
@@ -230,9 +234,9 @@ def import_catalog_crawl(spark: SparkSession, root: str, out_root: str | None =
     counts = run_counts(checked, F.col("reject_reason").isNull())
     r = _landed(runs, landed_pages).join(no_root.select("import_id", F.lit(True).alias("_no_root")), "import_id", "left") \
         .fillna({"_no_root": False})
-    manifests = decide(r, counts, None, F.lit("run_aldi_import"), out_root,
+    manifests = decide(r, counts, None, F.lit("run_aldi_import"), target,
                        extra_failure=(F.col("_no_root"), F.lit("no readable root page")))
-    return finish(spark, out_root, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
+    return finish(spark, target, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
 
 
 def import_api_catalog(spark: SparkSession, root: str, out_root: str | None = None,
@@ -241,9 +245,8 @@ def import_api_catalog(spark: SparkSession, root: str, out_root: str | None = No
     from ..jobs.crawl import response_candidates
     from ..operators.dedupe import keep_deepest
     from ..sources import api as api_src
-    out_root = out_root or layers.default_out_root(spark)
-    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "responses",
-                          store_slugs)
+    target = layers.new_target(spark, out_root)
+    runs = new_runs(spark, root, target, "responses", store_slugs)
     responses = load(spark, root, "api_responses").join(runs.select("import_id"), "import_id", "left_semi")
     unwrapped = api_src.unwrap(responses)
     broken = (unwrapped.filter(~F.col("usable")).groupBy("import_id")
@@ -256,12 +259,11 @@ def import_api_catalog(spark: SparkSession, root: str, out_root: str | None = No
     listings = cands.join(kept, ["response_id", "product_pos"], "left_semi").join(broken, "import_id", "left_anti")
     records = as_raw_products(listings, file_path=F.concat(F.lit("response:"), F.col("response_id").cast("string")),
                               record_pos=F.col("product_pos"), price_number=F.col("price").cast("double"))
-    raw_rows = layers.staged(records.join(runs.select("import_id", "started_at"), "import_id"), "api-raw")
-    layers.write_layer(raw_rows, out_root, "raw", "started_at")
+    raw_rows = layers.write_layer(records.join(runs.select("import_id", "started_at"), "import_id"), target, "raw", "started_at")
     checked = layers.staged(normalize.normalize_records(raw_rows.drop("started_at")), "api-checked")
     counts = run_counts(checked, F.col("reject_reason").isNull())
-    manifests = decide(_landed(runs, responses), counts, broken, F.lit("run_jumbo_import"), out_root)
-    return finish(spark, out_root, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
+    manifests = decide(_landed(runs, responses), counts, broken, F.lit("run_jumbo_import"), target)
+    return finish(spark, target, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
 
 
 def saved_page_records(tiles: DataFrame) -> DataFrame:
@@ -290,33 +292,31 @@ def import_saved_pages(spark: SparkSession, root: str, out_root: str | None = No
                         store_slugs: list[str] | None = None) -> ImportResult:
     """Offline import of saved Albert Heijn pages: tiles, saved-page contract, manifests."""
     from ..sources import html as html_src
-    out_root = out_root or layers.default_out_root(spark)
-    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "saved_html",
-                          store_slugs)
+    target = layers.new_target(spark, out_root)
+    runs = new_runs(spark, root, target, "saved_html", store_slugs)
     saved = load(spark, root, "saved_pages").join(runs.select("import_id"), "import_id", "left_semi")
     # The saved HTML itself is the raw artifact of the run.
     raw_rows = saved.filter(F.col("layout") == "ah_saved").join(runs.select("import_id", "started_at"), "import_id")
-    layers.write_layer(raw_rows, out_root, "raw", "started_at")
+    raw_rows = layers.write_layer(raw_rows, target, "raw", "started_at")
     tiles = html_src.product_tiles(saved, ["ah_saved"])
     checked = layers.staged(
         saved_page_records(tiles).withColumn(
             "reject_reason", F.when(F.size("violations") > 0, F.lit("contract"))).withColumn("store", F.lit(None).cast("string")),
         "saved-checked")
     counts = run_counts(checked, F.col("reject_reason").isNull())
-    manifests = decide(_landed(runs, raw_rows), counts, None, F.lit("run_ah_import"), out_root, single_store=False)
-    return finish(spark, out_root, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
+    manifests = decide(_landed(runs, raw_rows), counts, None, F.lit("run_ah_import"), target, single_store=False)
+    return finish(spark, target, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
 
 
 def import_offers(spark: SparkSession, root: str, out_root: str | None = None,
                         store_slugs: list[str] | None = None) -> ImportResult:
     """Validate landed offer files: quarantine rejected offers with every broken rule, one manifest per run."""
     from ..operators import offers as offer_ops
-    out_root = out_root or layers.default_out_root(spark)
-    runs = requested_runs(load(spark, root, "import_runs"), load(spark, root, "manifest_log"), "offers",
-                          store_slugs)
+    target = layers.new_target(spark, out_root)
+    runs = new_runs(spark, root, target, "offers", store_slugs)
     rows = load(spark, root, "offer_rows").join(runs.select("import_id"), "import_id", "left_semi")
     raw_rows = rows.join(runs.select("import_id", "started_at"), "import_id")
-    layers.write_layer(raw_rows, out_root, "raw", "started_at")
+    raw_rows = layers.write_layer(raw_rows, target, "raw", "started_at")
     checked = layers.staged(
         offer_ops.validate_offers(offer_ops.distinct_offers(rows))
         .withColumn("reject_reason", F.when(F.size("violations") > 0, F.concat_ws(",", "violations"))),
@@ -324,10 +324,10 @@ def import_offers(spark: SparkSession, root: str, out_root: str | None = None,
     counts = run_counts(checked, F.col("reject_reason").isNull())
     headerless = runs.filter(F.col("valid_on").isNull()).select("import_id", F.lit(True).alias("_no_header"))
     r = _landed(runs, rows).join(headerless, "import_id", "left").fillna({"_no_header": False})
-    manifests = decide(r, counts, None, F.lit("run_offer_import"), out_root, single_store=False,
+    manifests = decide(r, counts, None, F.lit("run_offer_import"), target, single_store=False,
                        extra_failure=(F.col("_no_header") & (F.coalesce(F.col("_total"), F.lit(0)) > 0),
                                       F.lit("incomplete batch header: valid_on is missing")))
-    return finish(spark, out_root, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
+    return finish(spark, target, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
 
 
 IMPORTERS = {
@@ -342,7 +342,7 @@ IMPORTERS = {
 def import_all(spark: SparkSession, root: str, out_root: str | None = None,
                store_slugs: list[str] | None = None) -> DataFrame:
     """Every requested import (optionally only some store slugs); failure is decided per run."""
-    out_root = out_root or layers.default_out_root(spark)
+    out_root = layers.new_target(spark, out_root).root
     manifests = None
     for importer in IMPORTERS.values():
         result = importer(spark, root, out_root, store_slugs).manifests

@@ -62,6 +62,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark can reach."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def checkpointed(df):
     """Materialize ``df`` into the shared checkpoint folder and cut its lineage.
 

@@ -65,21 +65,22 @@ def _optional(v: Column, key: str, alias: str | None) -> Column:
     return F.nullif(trim_ws(primary), F.lit(""))
 
 
-def conform(records: DataFrame) -> DataFrame:
+def conform(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project landed records (``import_id, file_path, record_pos, body``) onto the raw schema.
 
     ``reject_reason`` is 'malformed' when the body is not a JSON object, lacks the key ``store``
     or ``original_name``, has a null ``original_name``, or has a ``captured_at`` that is not an
     extended ISO-8601 string; such rows keep null ``captured_at``.  The price keeps its JSON
     type: ``price_text`` for strings, ``price_number`` for numbers, ``price_is_other`` for
-    anything else present and non-null.  One output row per input row; nothing is shuffled.
+    anything else present and non-null.  One output row per input row; nothing is shuffled.  Columns
+    named in ``keep`` are passed on.
     """
     v = F.col("_v")
     # Each stage is its own projection: Spark keeps a projection whose expensive results are
     # used more than once, so the parse, the type probes and the timestamp regex run once per row.
     stage1 = (records
               .withColumn("_v", parse_body(F.col("body")))
-              .select("import_id", "file_path", "record_pos", "_v",
+              .select("import_id", "file_path", "record_pos", "_v", *keep,
                       is_json_object(F.col("body"), v).alias("_is_object"),
                       _get(v, "price").alias("_price"),
                       _get(v, "captured_at").alias("_captured"),
@@ -105,7 +106,7 @@ def conform(records: DataFrame) -> DataFrame:
         .alias("price_is_other"),
         F.when(~F.col("_malformed"), F.col("_instant")).alias("captured_at"),
         *[_optional(v, key, alias).alias(key) for key, alias in OPTIONAL_FIELDS],
-        F.when(F.col("_malformed"), F.lit("malformed")).alias("reject_reason"),
+        F.when(F.col("_malformed"), F.lit("malformed")).alias("reject_reason"), *keep,
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.values import utc_date, utc_hour
 from ..operators import normalize
 from ..plans import current_prices
+from ..session import path_exists
 from ..sources import landed
 from ..tables import RAW_LISTINGS
 
@@ -32,17 +33,11 @@ def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet"
     return reader.parquet(folder)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _unseen(batch: DataFrame, target: str) -> DataFrame:
     """Batch rows whose key the target table does not hold yet (only the batch's dates are read)."""
     spark = batch.sparkSession
     rows = batch.dropDuplicates(KEY)
-    if not _table_exists(spark, target):
+    if not path_exists(spark, target):
         return rows
     dates = [r.run_date for r in rows.select("run_date").distinct().collect()]
     held = spark.read.parquet(target).filter(F.col("run_date").isin(dates)).select(*KEY)
