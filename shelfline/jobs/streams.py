@@ -40,5 +40,4 @@ def stream_hourly_listing_counts(spark: SparkSession, root: str, out: str | None
 def stream_upsert_current_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "stream-current")
     landing.run_to_end(landing.upsert_prices(_stream(spark, root), f"{out}/table", f"{out}/_checkpoint"))
-    version = current_prices._latest_version(spark, f"{out}/table")
-    return current_prices.current_view(spark.read.parquet(f"{out}/table/state/version={version}"))
+    return current_prices.current_table(spark, f"{out}/table")

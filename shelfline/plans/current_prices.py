@@ -65,7 +65,7 @@ def merge_into(spark: SparkSession, table_path: str, valid: DataFrame) -> DataFr
     Each merge writes a new numbered version (state and ledger) next to the old ones and then
     reads it back, so a failed merge leaves the previous version intact.
     """
-    version = max((n for n, done in _versions(spark, f"{table_path}/state").items() if done), default=None)
+    version = _latest_version(spark, table_path)
     state = ledger = None
     if version is not None:
         state = spark.read.parquet(f"{table_path}/state/version={version}")
@@ -77,6 +77,15 @@ def merge_into(spark: SparkSession, table_path: str, valid: DataFrame) -> DataFr
     return current_view(spark.read.parquet(f"{table_path}/state/version={new}"))
 
 
+def current_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored table after its last finished merge."""
+    return current_view(spark.read.parquet(f"{table_path}/state/version={_latest_version(spark, table_path)}"))
+
+
+def _latest_version(spark: SparkSession, table_path: str) -> int | None:
+    return max((n for n, done in _versions(spark, f"{table_path}/state").items() if done), default=None)
+
+
 def _versions(spark: SparkSession, folder: str) -> dict[int, bool]:
     """The numbers of the versions in a folder, and whether each was written to its end."""
     if not path_exists(spark, folder):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.jobs import catalog, crawl, history, runs, saved
+from shelfline.jobs import catalog, crawl, history, runs, saved, streams
 from shelfline.plans import current_prices, layers
 from shelfline.tables import load
 
@@ -82,3 +82,11 @@ def test_current_prices_pass_over_an_unfinished_version(spark, root, tmp_path):
     valid.limit(1).write.parquet(f"{path}/ledger/version=1")  # a merge that ended before its state was written
     again = current_prices.merge_into(spark, path, valid)
     assert first.count() > 0 and first.exceptAll(again).count() == again.exceptAll(first).count() == 0
+
+
+def test_streamed_prices_equal_merged_ones(spark, root, tmp_path):
+    streamed = streams.stream_upsert_current_prices(spark, root, str(tmp_path / "stream"))
+    merged = history.upsert_current_prices(spark, root, str(tmp_path / "merged"))
+    assert streamed.count() == merged.count() > 0 and streamed.exceptAll(merged).count() == 0
+    again = streams.stream_upsert_current_prices(spark, root, str(tmp_path / "stream"))  # a restart adds nothing
+    assert again.exceptAll(merged).count() == 0
