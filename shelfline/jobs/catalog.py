@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import analytics, normalize
+from ..operators import analytics, market, normalize
 from ..plans import layers
 from ..session import scratch_path, spread
 from ..sources import landed
@@ -133,4 +133,14 @@ def read_raw_batches(spark: SparkSession, root: str, errors_path: str | None = N
     return records
 
 
+def profile_raw_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields and value types each store's landed records carry, and since when."""
+    raw = load(spark, root, "raw_listings").select(*RECORD_KEY, "landed_at", "body")
+    return landed.profile_fields(spread(raw))
+
+
+def monthly_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return market.monthly_price_index(valid_catalog(spark, root))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "Window")]

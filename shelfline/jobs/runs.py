@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import market
 from ..operators import offers as offer_ops
 from ..operators import runs as run_ops
 from ..operators.analytics import first_request
@@ -28,6 +29,10 @@ def manifest_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return run_ops.manifest_conflicts(load(spark, root, "manifest_log"))
 
 
+def verify_artifact_layout(spark: SparkSession, root: str) -> DataFrame:
+    return run_ops.verify_artifact_layout(load(spark, root, "manifest_log"))
+
+
 def import_health(spark: SparkSession, root: str) -> DataFrame:
     return run_ops.import_health(load(spark, root, "manifest_log"))
 
@@ -59,6 +64,20 @@ def offers_active_on_day(spark: SparkSession, root: str, day=DEFAULT_OFFER_DAY)
     return offer_ops.offers_active_on_day(load(spark, root, "offer_rows"), day)
 
 
+def apply_offers_to_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid price record that an offer covers on its day, with the best offer price."""
+    offers = offer_ops.validate_offers(load(spark, root, "offer_rows")).filter(F.size("violations") == 0)
+    return market.apply_offers(catalog.valid_catalog(spark, root), offer_ops.distinct_offers(offers))
+
+
+def publish_price_feed(spark: SparkSession, root: str, out_root: str | None = None,
+                       feed_path: str | None = None) -> DataFrame:
+    """Import every source of prices and write the feed of newest prices to ``feed_path``, a new folder."""
+    feed_path = feed_path or scratch_path(spark, "price-feed")
+    market.price_feed(imports.feed_records(spark, root, out_root)).write.parquet(feed_path)
+    return spark.read.parquet(feed_path)
+
+
 def import_listing_files(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     return imports.import_listing_files(spark, root, out_root).manifests
 

@@ -107,8 +107,34 @@ def runs_daily_summary(manifests: DataFrame) -> DataFrame:
                  F.sum("valid_records").cast("bigint").alias("valid_records")))
 
 
+def verify_artifact_layout(manifests: DataFrame) -> DataFrame:
+    """Per run: its number of artifact paths, and what is wrong with them.
 
-# Reference SQL (DuckDB dialect) stating what two of these reports return, used by the tests.
+    'missing': a successful run lacks a path; 'misplaced': a path does not end in
+    ``<layer>/<date of the start>/<import_id>.json``; 'shared': another run names the same path.
+    """
+    def misplaced(path: str, layer: str) -> Column:
+        place = F.concat(F.lit(f"/{layer}/"), utc_date(F.col("started_at")).cast("string"), F.lit("/"), "import_id",
+                         F.lit(".json"))
+        return F.coalesce(~F.endswith(F.concat(F.lit("/"), path), place), F.lit(False))
+
+    raw, normalized = "raw_artifact_path", "normalized_artifact_path"
+    rows = manifests.select(
+        "import_id", F.array_compact(F.array(raw, normalized)).alias("paths"),
+        ((F.col("status") == "success") & (F.col(raw).isNull() | F.col(normalized).isNull())).alias("missing"),
+        (misplaced(raw, "raw") | misplaced(normalized, "normalized")).alias("misplaced"))
+    paths = rows.select("import_id", F.explode("paths").alias("path")).distinct()
+    shared = paths.groupBy("path").agg((F.min("import_id") < F.max("import_id")).alias("shared"))
+    per_run = paths.join(shared, "path").groupBy("import_id").agg(F.count("*").alias("artifacts"),
+                                                                  F.bool_or("shared").alias("shared"))
+    kinds = ("missing", "misplaced", "shared")
+    return (rows.groupBy("import_id").agg(F.bool_or("missing").alias("missing"), F.bool_or("misplaced").alias("misplaced"))
+            .join(per_run, "import_id", "left")
+            .select("import_id", F.coalesce("artifacts", F.lit(0)).cast("long").alias("artifacts"),
+                    F.array_compact(F.array(*[F.when(F.col(k), F.lit(k)) for k in kinds])).alias("violations")))
+
+
+# Reference SQL (DuckDB dialect) stating what three of these reports return, used by the tests.
 RERUN_PENDING_SQL = """
 SELECT r.import_id, r.request_id, r.job_name, r.source_kind, r.started_at
 FROM import_runs r
@@ -126,6 +152,27 @@ GROUP BY import_id
 HAVING count(*) >= 2
 """
 
+ARTIFACT_LAYOUT_SQL = """
+WITH paths AS (
+  SELECT import_id, 'raw' AS layer, raw_artifact_path AS path, started_at FROM manifest_log
+  UNION ALL
+  SELECT import_id, 'normalized', normalized_artifact_path, started_at FROM manifest_log),
+checked AS (
+  SELECT import_id, path,
+         NOT ends_with('/' || path, '/' || layer || '/' || strftime(started_at, '%Y-%m-%d') || '/' || import_id || '.json')
+           AS misplaced,
+         EXISTS (SELECT 1 FROM paths o WHERE o.path = p.path AND o.import_id <> p.import_id) AS shared
+  FROM paths p)
+SELECT c.import_id, count(DISTINCT path) AS artifacts,
+       list_filter([CASE WHEN c.import_id IN (
+                      SELECT import_id FROM manifest_log WHERE status = 'success'
+                        AND (raw_artifact_path IS NULL OR normalized_artifact_path IS NULL)) THEN 'missing' END,
+                    CASE WHEN bool_or(misplaced) THEN 'misplaced' END,
+                    CASE WHEN bool_or(shared) THEN 'shared' END], lambda x: x IS NOT NULL) AS violations
+FROM checked c
+GROUP BY c.import_id
+"""
+
 
 def check_batches(requests: DataFrame, prices: DataFrame, offers: DataFrame) -> DataFrame:
     """Whether each requested price or offer batch can be used, and the first reason why not.

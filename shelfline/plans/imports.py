@@ -35,10 +35,12 @@ SLUG_STORES = {"aldi": "ALDI", "jumbo": "Jumbo", "vomar": "Vomar", "ah": "Albert
 
 @dataclass
 class ImportResult:
-    """Manifests of the runs imported, and the rows written per (layer, run_date, import_id)."""
+    """Manifests of the runs imported, the rows written per (layer, run_date, import_id), and the valid
+    records of successful runs."""
 
     manifests: DataFrame
     written: DataFrame
+    records: DataFrame
 
 
 def requested_runs(runs: DataFrame, manifest_log: DataFrame, source_kind: str,
@@ -137,7 +139,7 @@ def finish(spark: SparkSession, target: layers.Target, runs: DataFrame, checked:
     written = counts[0]
     for c in counts[1:]:
         written = written.unionByName(c)
-    return ImportResult(manifests, written)
+    return ImportResult(manifests, written, normalized_rows)
 
 
 def import_listing_files(spark: SparkSession, root: str, out_root: str | None = None,
@@ -348,3 +350,17 @@ def import_all(spark: SparkSession, root: str, out_root: str | None = None,
         result = importer(spark, root, out_root, store_slugs).manifests
         manifests = result if manifests is None else manifests.unionByName(result)
     return manifests
+
+
+def feed_records(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Import every source of prices; the valid records of all successful runs with their ``source_kind``."""
+    out_root = layers.new_target(spark, out_root).root
+    records = None
+    for kind in ("file", "pages", "responses", "saved_html"):
+        found = IMPORTERS[kind](spark, root, out_root).records
+        # Saved pages are all of one store and do not name it.
+        store = F.lit(SLUG_STORES["ah"]) if kind == "saved_html" else F.col("store")
+        found = found.select(store.alias("store"), "normalized_name", "quantity_value", "quantity_unit",
+                             "price_amount", "captured_at", "import_id", F.lit(kind).alias("source_kind"))
+        records = found if records is None else records.unionByName(found)
+    return records

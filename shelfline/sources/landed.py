@@ -7,11 +7,12 @@ from that Variant, so a missing key, a JSON null and a value of the wrong type s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_ws
 from ..functions.values import iso_instant
+from ..operators.normalize import store_of
 
 RECORD_KEY = ["file_path", "record_pos"]
 
@@ -138,3 +139,33 @@ def read_raw_batches(raw: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFr
                .withColumn("reason", F.lit("missing_file")))
     errors = bad_files.select("import_id", "file_path", "reason").unionByName(missing)
     return good.select("import_id", "file_path", "record_pos", "body"), errors
+
+
+def profile_fields(raw: DataFrame) -> DataFrame:
+    """Per store, top-level field and JSON type: how many landed objects have it, their share, and since when.
+
+    The store is the landed ``store`` value's canonical name; unknown stores are one group.
+    """
+    kind = F.schema_of_variant
+    types = [("STRING", "string"), ("VOID", "null"), ("BOOLEAN", "boolean"), ("ARRAY", "array"), ("OBJECT", "object")]
+
+    def json_type(value: Column) -> Column:
+        named = F.lit("number")
+        for prefix, name in types:
+            named = F.when(kind(value).startswith(prefix), F.lit(name)).otherwise(named)
+        return named
+
+    fields = F.map_entries(F.try_variant_get("_v", "$", "map<string,variant>"))
+    typed = F.transform(fields, lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type")))
+    objects = (raw.withColumn("_v", parse_body(F.col("body"))).filter(is_json_object(F.col("body"), F.col("_v")))
+               .select(*RECORD_KEY, "landed_at", store_of(_text(F.col("_v"), "store")).alias("store"), typed.alias("_f"))
+               .dropDuplicates(RECORD_KEY))
+    # A row without a field stands for the object itself, so that objects are counted in the same pass.
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))
+    counts = (objects.select("store", "landed_at", F.explode(F.concat("_f", itself)).alias("_f"))
+              .groupBy("store", "_f.field", "_f.json_type")
+              .agg(F.count("*").alias("records"), F.min("landed_at").alias("first_landed_at"),
+                   F.max("landed_at").alias("last_landed_at")))
+    total = F.max(F.when(F.col("field").isNull(), F.col("records"))).over(Window.partitionBy("store"))
+    return (counts.withColumn("share", F.col("records") / total).filter("field is not null")
+            .select("store", "field", "json_type", "records", "share", "first_landed_at", "last_landed_at"))

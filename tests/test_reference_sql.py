@@ -9,6 +9,7 @@ from shelfline.operators import runs as run_ops
 CASES = {
     "rerun_pending_imports": (run_jobs.rerun_pending_imports, run_ops.RERUN_PENDING_SQL),
     "manifest_conflicts": (run_jobs.manifest_conflicts, run_ops.MANIFEST_CONFLICTS_SQL),
+    "verify_artifact_layout": (run_jobs.verify_artifact_layout, run_ops.ARTIFACT_LAYOUT_SQL),
 }
 
 
