@@ -150,6 +150,15 @@ def test_plan_is_best_where_first_choices_are_not():
     assert all(sum(filling) <= 10 for _, filling in patterns)
 
 
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_plan_revises_early_choices(copies):
+    histogram = {n: copies for n in (1100, 600, 500, 448, 348)} | {850: 2 * copies, 724: 2 * copies}
+    patterns = packing.plan(histogram, 2048)  # 1100+500+448, 850+850+348 and 724+724+600 leave nothing empty
+    assert sum(times for times, _ in patterns) == 3 * copies
+    assert all(sum(filling) <= 2048 for _, filling in patterns)
+    assert {n: sum(times * filling.count(n) for times, filling in patterns) for n in histogram} == histogram
+
+
 def test_token_files_round_trip(spark, docs, rows, empty):
     folder = scratch_path(spark, "tokens")
     files = arrow_files.write_token_files(docs, folder, tokenizer_file(), length=64)
