@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .words import slices, split_words
@@ -67,16 +67,20 @@ def build_model(counts: dict[tuple[str, str], int]) -> Model:
 
 
 def train(docs: DataFrame, most: int = TRAINING_DOCS, vocabulary: int = VOCABULARY) -> Model:
-    """Learn from ``doc_id, text, lang`` of at most ``most`` documents, drawn evenly by a hash of their id.
+    """Learn from ``doc_id, text, lang`` of about ``most`` documents of each language, drawn by a hash of their id.
 
-    Of their words the ``vocabulary`` most frequent are kept.  Rows without text, lang or doc_id teach
-    nothing.
+    All documents of a language that has no more are taken.  Of each language's words the ``vocabulary``
+    most frequent are kept, so that a common language takes no room from a rare one.  Rows without text,
+    lang or doc_id teach nothing.
     """
-    chosen = (docs.filter("text is not null and lang is not null and doc_id is not null").select("doc_id")
-              .distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    words = (docs.join(F.broadcast(chosen), "doc_id").filter("lang is not null")
-             .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-             .groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(vocabulary))
+    usable = docs.filter("text is not null and lang is not null and doc_id is not null")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("size"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0 ** 53)  # from 0 to 1, evenly
+    chosen = usable.join(F.broadcast(sizes), "lang").filter(place * F.col("size") < most)
+    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    words = (chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
+             .groupBy("lang", "word").count().withColumn("rank", F.row_number().over(by_count))
+             .filter(F.col("rank") <= vocabulary).orderBy("lang", "rank"))
     return build_model({(r.lang, r.word): r["count"] for r in words.collect()})
 
 

@@ -221,6 +221,16 @@ def test_language_of_held_out_texts(spark, empty):
     assert {r.lang_pred for r in languages.identify(known, languages.train(empty)).collect()} == {"und"}
 
 
+def test_rare_language_keeps_its_words(spark):
+    schema = "doc_id long, text string, lang string"
+    common = [(n, " ".join(WORDS), "aa") for n in range(200)]
+    known = spark.createDataFrame([*common, (200, "zyx wvu tsq", "bb")], schema)
+    model = languages.train(known, most=50, vocabulary=len(WORDS))
+    assert model.languages == ["aa", "bb"] and {"zyx", "wvu", "tsq"} <= set(model.words)
+    asked = spark.createDataFrame([(1, "wvu zyx", None), (2, " ".join(WORDS[:3]), None)], schema)
+    assert {r.doc_id: r.lang_pred for r in languages.identify(asked, model).collect()} == {1: "bb", 2: "aa"}
+
+
 def test_quality_of_held_out_texts(spark, empty):
     rng = random.Random(3)
     junk = lambda: " ".join(w + "&&&" for w in rng.choices(WORDS, k=50))
