@@ -42,8 +42,59 @@ NOTICES = [
             "is hereby granted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("reserved", "All rights reserved."),
+    *((f"{name}GPL", f"you can redistribute it and/or modify it under the terms of the GNU {kind} General Public License "
+                     "as published by the Free Software Foundation")
+      for name, kind in (("L", "Lesser"), ("L", "Library"), ("A", "Affero"))),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                "software and accompanying documentation covered by this license"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                "rights to this work"),
 ]
 
+# What licenses are called in sentences such as "Licensed under the MIT License".
+NAMES = {
+    "MIT": ["MIT License", "MIT licence", "MIT"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache License v2.0", "Apache 2.0 License",
+                   "Apache-2.0 License", "Apache 2.0", "Apache-2.0"],
+    "BSD": ["BSD License", "BSD-style license", "BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "BSD-2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause License", "New BSD License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0",
+                "MPL 2.0", "MPL-2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, Version 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero"],
+    "GFDL": ["GNU Free Documentation License", "GFDL"],
+}
+for _short, _long in (("GPL", ""), ("LGPL", "Lesser "), ("AGPL", "Affero ")):
+    NAMES[_short] = [f"GNU {_long}General Public License", f"GNU {_short}", _short]
+    for _version in {"GPL": ("2", "3"), "LGPL": ("2.1", "3"), "AGPL": ("3",)}[_short]:
+        NAMES[f"{_short}-{_version if '.' in _version else _version + '.0'}"] = [
+            *(f"GNU {_long}General Public License{between}{_version}" for between in (" version ", " v")),
+            *(f"{start}{_short}{between}{_version}" for start in ("", "GNU ") for between in ("v", " v", "-", " version "))]
+for _short, _long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _version, _area in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+        NAMES[f"CC-{_short}-{_version}"] = [
+            f"CC {_short} {_version}", f"CC-{_short} {_version}", f"CC-{_short}-{_version}",
+            *(f"Creative Commons {_long} {_version}{end}" for end in ("", " License", f" {_area} License"))]
+NOTICES += [(license, f"{verb} under {link}{name}") for license, names in NAMES.items() for name in names
+            for verb in ("licensed", "released", "distributed", "available", "published", "provided")
+            for link in ("", "a " if name.startswith("C") else "the terms of the ", "the ")]
+
 
 class Notice(NamedTuple):
     place: int
@@ -73,32 +124,47 @@ class Scanner:
         if len(notices) > MOST_NOTICES:
             raise ValueError(f"at most {MOST_NOTICES} notices can be sought at a time")
         self.classes: dict[tuple[int, int], list[Notice]] = {}
-        for place, (name, text) in enumerate(notices):
-            words, hashes = _hashes(pa.array([text]))
-            if len(hashes):
-                size = min(SHINGLE_WORDS, len(hashes))
-                shingles = np.unique(window_hashes(hashes, size))
-                reach = 1 << (len(hashes) - size).bit_length()  # a power of two, no less than the shingles
+        words, hashes = _hashes(pa.array([text for _, text in notices], pa.string()))
+        for place, (name, _) in enumerate(notices):
+            own = hashes[words.starts[place]:words.starts[place + 1]]
+            if len(own):
+                size = min(SHINGLE_WORDS, len(own))
+                shingles = np.unique(window_hashes(own, size))
+                reach = 1 << (len(own) - size).bit_length()  # a power of two, no less than the shingles
                 self.classes.setdefault((size, reach), []).append(Notice(place, name, size, shingles))
+        self.minima, self.marks = {}, {}
+        for key, own in self.classes.items():
+            shingles = np.concatenate([notice.shingles for notice in own])
+            starts = np.cumsum([0, *(len(notice.shingles) for notice in own[:-1])])
+            self.marks[key] = np.zeros(1 << 20, bool)
+            self.marks[key][shingles >> np.uint64(44)] = True
+            self.minima[key] = []
+            for band in range(BANDS if key[1] > 1 else 1):  # single shingles agree in every band or in none
+                places: dict[int, list[int]] = {}
+                for n, least in enumerate(_minima((shingles >> np.uint64(32)).astype(np.uint32), starts, band).tolist()):
+                    places.setdefault(least, []).append(n)
+                self.minima[key].append((np.array(sorted(places), np.uint32), places))
 
     def find(self, texts: pa.Array) -> list[tuple[int, Notice, float, int, int]]:
         """Text, notice, containment, first word and number of words of every occurrence."""
         words, hashes = _hashes(texts)
-        found = []
+        found, by_size = [], {}
         for (size, reach), notices in self.classes.items():
-            runs = window_hashes(hashes, size)
-            owner = np.repeat(np.arange(len(texts)), np.diff(words.starts))[:len(runs)]
-            last = words.starts[owner + 1] - size if len(runs) else np.zeros(0, np.int64)
-            valid = np.flatnonzero(np.arange(len(runs)) <= last)
+            if size not in by_size:
+                runs = window_hashes(hashes, size)
+                owner = np.repeat(np.arange(len(texts)), np.diff(words.starts))[:len(runs)]
+                last = words.starts[owner + 1] - size if len(runs) else np.zeros(0, np.int64)
+                valid = np.flatnonzero(np.arange(len(runs)) <= last)
+                runs, owner = runs[valid], owner[valid]
+                by_size[size] = runs, owner, valid, np.arange(len(runs)) - np.searchsorted(owner, owner)
+            runs, owner, valid, behind = by_size[size]
             if not len(valid):
                 continue
-            runs, owner = runs[valid], owner[valid]
-            step = max(reach // 2, 1)
-            behind = np.arange(len(runs)) - np.searchsorted(owner, owner)
+            step, width = max(reach // 2, 1), 1 if reach == 1 else 3
             blocks = np.flatnonzero(behind % step == 0)
-            for k, notice in self._candidates(runs, owner, blocks, 1 if reach == 1 else 3, notices):
+            for k, notice in self._candidates(runs, owner, blocks, width, (size, reach)):
                 a = blocks[k]
-                b = min(a + step * (1 if reach == 1 else 3), np.searchsorted(owner, owner[a], side="right"))
+                b = min(a + step * width, np.searchsorted(owner, owner[a], side="right"))
                 hits = np.flatnonzero(np.isin(runs[a:b], notice.shingles))
                 share = len(np.unique(runs[a:b][hits])) / len(notice.shingles)
                 if share >= CONTAINMENT:
@@ -106,42 +172,51 @@ class Scanner:
                     found.append((int(owner[a]), notice, share, first, int(hits[-1] - hits[0]) + size))
         return self._joined(found)
 
-    @staticmethod
-    def _candidates(runs, owner, blocks, width, notices):
-        """Windows, by their first block, that agree with a notice in some band."""
-        narrow = (runs >> np.uint64(32)).astype(np.uint32)
-        same = [np.append(owner[blocks[k:]] == owner[blocks[:len(blocks) - k]], np.zeros(k, bool))
-                for k in range(width)]
+    def _candidates(self, runs, owner, blocks, width, key):
+        """Windows, by their first block, that agree with a notice in some band.
+
+        Only blocks near a shingle of some notice are compared: no other can agree.
+        """
+        near = np.flatnonzero(self.marks[key][runs >> np.uint64(44)])
+        near = np.unique(np.searchsorted(blocks, near, side="right") - 1)
+        near = np.unique(np.concatenate([near + k for k in range(1 - width, width)]))
+        near = near[(near >= 0) & (near < len(blocks))]
+        if not len(near):
+            return []
+        ends = np.append(blocks[1:], len(runs))[near]
+        sizes = ends - blocks[near]
+        starts = np.cumsum(sizes) - sizes
+        narrow = (runs[np.arange(sizes.sum()) + np.repeat(blocks[near] - starts, sizes)] >> np.uint64(32)).astype(np.uint32)
+        texts = owner[blocks[near]]
+        same = [(texts[k:] == texts[:len(near) - k]) & (near[k:] == near[:len(near) - k] + k) for k in range(width)]
         pairs = set()
-        for band in range(BANDS if width > 1 else 1):  # single shingles agree in every band or in none
-            least = _minima(narrow, blocks, band)
+        for band, (values, places) in enumerate(self.minima[key]):
+            least = _minima(narrow, starts, band)
             window = least.copy()
-            for k in range(1, width):
-                window[:len(least) - k] = np.where(same[k][:len(least) - k], np.minimum(
-                    window[:len(least) - k], least[k:]), window[:len(least) - k])
-            for n, notice in enumerate(notices):
-                own = _minima((notice.shingles >> np.uint64(32)).astype(np.uint32), np.zeros(1, np.int64), band)
-                pairs.update((int(k), n) for k in np.flatnonzero(window == own[0]))
-        return [(k, notices[n]) for k, n in sorted(pairs)]
+            for k in range(1, min(width, len(near))):
+                part = window[:len(least) - k]
+                window[:len(least) - k] = np.where(same[k], np.minimum(part, least[k:]), part)
+            at = np.minimum(np.searchsorted(values, window), len(values) - 1)
+            for k in np.flatnonzero(values[at] == window).tolist():
+                pairs.update((int(near[k]), n) for n in places[int(window[k])])
+        return [(k, self.classes[key][n]) for k, n in sorted(pairs)]
 
     @staticmethod
     def _joined(found):
-        """Overlapping finds of one notice in one text are one occurrence: the fullest, then the first."""
-        best = []
-        for row in sorted(found, key=lambda r: (r[0], r[1].place, r[3])):
-            if best and best[-1][0] == row[0] and best[-1][1] is row[1] and row[3] < best[-1][3] + best[-1][4]:
-                if row[2] > best[-1][2]:
-                    best[-1] = row
-            else:
-                best.append(row)
-        return best
+        """Of overlapping finds in one text the one with most words in place counts, then the fullest, then the first."""
+        best: dict[int, list] = {}
+        for row in sorted(found, key=lambda r: (-round(r[2] * len(r[1].shingles)) - r[1].size, -r[2], r[3], r[4], r[1].place)):
+            own = best.setdefault(row[0], [])
+            if all(row[3] >= other[3] + other[4] or other[3] >= row[3] + row[4] for other in own):
+                own.append(row)
+        return sorted((row for own in best.values() for row in own), key=lambda r: (r[0], r[3]))
 
 
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """Per occurrence: ``doc_id, license, notice, containment, first_word, n_words``.
 
     notices: pairs of license name and text, at most 10,000, by default ``NOTICES``; notice is the
-    place in that list.  Those of fewer than five words are sought as one shingle of their length.
+    place in that list.  Where notices overlap, the one with most words in place counts.  Those of fewer than five words are sought as one shingle of their length.
     Texts that are null or too short hold no notice and give no row; repeated rows give theirs each.
     """
     notices = NOTICES if notices is None else notices

@@ -208,6 +208,22 @@ def test_license_notices_are_found_where_they_stand(spark, empty):
     assert licenses.find_notices(empty).count() == 0
 
 
+@pytest.mark.parametrize("text, license", [
+    ("Licensed under the MIT License", "MIT"),
+    ("This file is licensed under the Apache License 2.0", "Apache-2.0"),
+    ("Text available under CC BY 4.0.", "CC-BY-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+     "the Free Software Foundation; either version 2.1", "LGPL"),
+    ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+     "the Free Software Foundation, either version 3", "AGPL"),
+    ("distributed under the terms of the GNU GPL v3", "GPL-3.0"),
+])
+def test_usual_wordings_of_licenses(text, license):
+    found = licenses.Scanner(licenses.NOTICES).find(pa.array([f"some words before {text} and behind"]))
+    assert [notice.license for _, notice, *_ in found] == [license]
+
+
 def test_language_of_held_out_texts(spark, empty):
     rng = random.Random(2)
     stems = {"aa": ["sol", "mar", "luna"], "bb": ["berg", "wald", "stern"]}
