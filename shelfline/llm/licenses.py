@@ -166,10 +166,9 @@ class Scanner:
                 a = blocks[k]
                 b = min(a + step * width, np.searchsorted(owner, owner[a], side="right"))
                 hits = np.flatnonzero(np.isin(runs[a:b], notice.shingles))
-                share = len(np.unique(runs[a:b][hits])) / len(notice.shingles)
-                if share >= CONTAINMENT:
-                    first = int(valid[a + hits[0]] - words.starts[owner[a]])
-                    found.append((int(owner[a]), notice, share, first, int(hits[-1] - hits[0]) + size))
+                for x, y, share in _stretches(hits.tolist(), runs[a:b][hits].tolist(), len(notice.shingles)):
+                    first = int(valid[a + x] - words.starts[owner[a]])
+                    found.append((int(owner[a]), notice, share, first, y - x + size))
         return self._joined(found)
 
     def _candidates(self, runs, owner, blocks, width, key):
@@ -212,6 +211,26 @@ class Scanner:
         return sorted((row for own in best.values() for row in own), key=lambda r: (r[0], r[3]))
 
 
+def _stretches(places: list[int], shingles: list[int], total: int) -> list[tuple[int, int, float]]:
+    """First and last place and containment of the shortest stretch with most shingles, and of those beside it."""
+    waiting, found = [(0, len(places))], []
+    while waiting:
+        a, b = waiting.pop()
+        most = len(set(shingles[a:b]))
+        if most < CONTAINMENT * total:
+            continue
+        last, best = {}, None
+        for k in range(a, b):
+            last.pop(shingles[k], None)
+            last[shingles[k]] = k  # in the order of their last places
+            start = next(iter(last.values()))
+            if len(last) == most and (best is None or places[k] - places[start] < places[best[1]] - places[best[0]]):
+                best = start, k
+        found.append((places[best[0]], places[best[1]], most / total))
+        waiting += [(a, best[0]), (best[1] + 1, b)]
+    return found
+
+
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """Per occurrence: ``doc_id, license, notice, containment, first_word, n_words``.
 

@@ -224,6 +224,13 @@ def test_usual_wordings_of_licenses(text, license):
     assert [notice.license for _, notice, *_ in found] == [license]
 
 
+def test_copies_of_a_notice_in_a_row_count_each():
+    mit = licenses.NOTICES[3][1]
+    size = len(mit.split())
+    found = licenses.Scanner(licenses.NOTICES).find(pa.array([f"{mit} {mit} {mit}"]))
+    assert [(first, words) for *_, first, words in found] == [(0, size), (size, size), (2 * size, size)]
+
+
 def test_language_of_held_out_texts(spark, empty):
     rng = random.Random(2)
     stems = {"aa": ["sol", "mar", "luna"], "bb": ["berg", "wald", "stern"]}
