@@ -51,6 +51,12 @@ def test_deeply_nested_page_keeps_its_tiles():
     assert [(t["original_name"], t["product_url"]) for t in found] == [("Melk", "https://shop.example/m")]
 
 
+def test_products_behind_a_malformed_declaration_are_kept():
+    tile = '<div class="product"><p class="description">Melk</p></div>'  # made up, as is the broken declaration
+    found = html.page_tiles(f"{tile}<![foo[ x ]]>{tile}", "https://shop.example/p", html.PROFILES["vomar_tiles"])
+    assert [t["original_name"] for t in found] == ["Melk", "Melk"]
+
+
 def test_names_match_at_low_thresholds(spark):
     keys = spark.createDataFrame([("A", "abcd", 1.0, "l"), ("B", "xbcy", 1.0, "l"), ("B", "qqqq", 1.0, "l")],
                                  "store string, normalized_name string, quantity_value double, quantity_unit string")
