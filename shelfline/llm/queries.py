@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from ..tables import load
 from . import (arrow_files, exact_duplicates, languages, licenses, mixing, near_duplicates, neighbours, packing,
-               quality, sharding)
+               quality, sharding, token_counts, whitening)
 from .tokens import tokenizer_file
 
 
@@ -17,11 +17,16 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def _integer_vectors(spark: SparkSession, root: str, entry: str) -> DataFrame:
+    """``vec_id, vector`` of all embeddings of finite numbers; ``entry`` makes an integer of each number x."""
+    number = "x is not null and not isnan(x) and abs(x) <> double('infinity')"
+    return (load(spark, root, "embeddings").filter(f"embedding is not null and forall(embedding, x -> {number})")
+            .select("vec_id", F.expr(f"transform(embedding, x -> {entry})").alias("vector")))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best matches, among all embeddings, of every twentieth one."""
-    number = "x is not null and not isnan(x) and abs(x) <> double('infinity')"
-    vectors = (load(spark, root, "embeddings").filter(f"embedding is not null and forall(embedding, x -> {number})")
-               .select("vec_id", F.expr("transform(embedding, x -> floor(64 * double(x)))").alias("vector")))
+    vectors = _integer_vectors(spark, root, "floor(64 * double(x))")
     return neighbours.nearest_by_inner_product(vectors.filter("vec_id % 20 = 0"), vectors)
 
 
@@ -82,3 +87,17 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the one that stays of those with the same text."""
     return exact_duplicates.exact_duplicates(load(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's length in bytes and in tokens, and whether it exceeds 2048 tokens."""
+    return token_counts.count_tokens(load(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """A row for each embedding and each of its up to 32 whitened components."""
+    vectors = _integer_vectors(spark, root, "floor(64 * double(x)) + 1000000")
+    pairs = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "pair")
+    return whitening.whiten(vectors).select("*", pairs).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
+        "pair.whitened", "pair.explained", "identity_error")
