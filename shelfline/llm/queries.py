@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from ..tables import load
 from . import (arrow_files, exact_duplicates, languages, licenses, mixing, near_duplicates, neighbours, packing,
-               quality, sharding, token_counts, whitening)
+               phrases, quality, sharding, token_counts, whitening)
 from .tokens import tokenizer_file
 
 
@@ -101,3 +101,8 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return whitening.whiten(vectors).select("*", pairs).select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
         "pair.whitened", "pair.explained", "identity_error")
+
+
+def set_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(load(spark, root, "documents"))
