@@ -8,14 +8,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
-from .words import LOWER, slices, text_bytes
+from .words import LOWER, mix, slices, text_bytes
 
 PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 BETWEEN_WORDS = PIECE_ENDS | np.isin(np.arange(256), [*b" \t"])
+COUNTERS = 1 << 26
+LINE = 1 << 16
 TOP_GROUPS = 256
 
 
@@ -38,36 +41,107 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarra
     return words.dictionary, words.indices.to_numpy().astype(np.int64), text, np.cumsum(PIECE_ENDS[data])[first] + text
 
 
-def count_windows(longest: int):
+class _Windows:
+    """The longest windows of a batch of ``lang, text``, one from each word on.
+
+    ``leads[k]`` numbers each window's word k in ``vocab``, from 1 on; 0 stands where the piece has no more words.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, longest: int):
+        self.vocab, codes, self.text, piece = _words(batch.column("text"))
+        self.langs = batch.column("lang").dictionary_encode()
+        self.leads = [codes + 1]
+        for k in range(1, longest):
+            lead = np.zeros(len(codes), np.int64)
+            lead[:-k] = np.where(piece[k:] == piece[:-k], codes[k:] + 1, 0)
+            self.leads.append(lead)
+
+    def lang(self) -> np.ndarray:
+        return self.langs.indices.to_numpy().astype(np.int64)[self.text]
+
+    def counters(self):
+        """For 2 words, 3 words and so on: the counter of each window's beginning, and whether it has so many words."""
+        names = [xxhash.xxh3_64_intdigest(lang) for lang in self.langs.dictionary.to_pylist()]
+        hashes = np.array([0, *map(xxhash.xxh3_64_intdigest, self.vocab.to_pylist())], np.uint64)
+        total = np.array(names, np.uint64)[self.lang()]
+        for k, lead in enumerate(self.leads):
+            total = mix(total + hashes[lead])
+            if k:
+                yield (total % np.uint64(COUNTERS)).astype(np.uint32), lead > 0
+
+
+def _tally(longest: int):
+    """A function from batches of ``lang, text`` to how often each counter is met, in lines of LINE counters."""
+    def tallied(batches):
+        seen = np.zeros(COUNTERS, np.uint8)
+        for batch in slices(batches, max_bytes=1 << 20):
+            for counter, real in _Windows(batch, longest).counters():
+                met, times = np.unique(counter[real], return_counts=True)
+                seen[met] = np.minimum(seen[met] + times, 255)
+        for line in range(COUNTERS // LINE):
+            own = seen[line * LINE:(line + 1) * LINE]
+            met = np.flatnonzero(own)
+            if len(met):
+                yield pa.RecordBatch.from_pydict({"line": pa.array([line], pa.int32()), "met": [met.astype("<u2").tobytes()],
+                                                  "times": [own[met].tobytes()]})
+    return tallied
+
+
+def _often(least: int):
+    """A function that adds up lines and marks the counters met ``least`` times (255 is as far as they count)."""
+    def marked(batches):
+        total = {}
+        for batch in batches:
+            for line, met, times in zip(*(column.to_pylist() for column in batch.columns)):
+                own, met = total.setdefault(line, np.zeros(LINE, np.uint8)), np.frombuffer(met, "<u2")
+                own[met] = np.minimum(own[met] + np.frombuffer(times, np.uint8).astype(np.int64), 255)
+        for line, own in total.items():
+            yield pa.RecordBatch.from_pydict({"line": pa.array([line], pa.int32()),
+                                              "often": [np.packbits(own >= min(least, 255)).tobytes()]})
+    return marked
+
+
+def frequent_beginnings(texts: DataFrame, longest: int, least: int) -> np.ndarray:
+    """A bit for each counter: unset if no phrase of two or more words that falls on it occurs ``least`` times.
+
+    Phrases share a fixed number of counters, so the result has the same size for every corpus.
+    """
+    lines = (texts.mapInArrow(_tally(longest), "line int, met binary, times binary").repartition("line")
+             .mapInArrow(_often(least), "line int, often binary").toArrow())
+    bits = np.zeros((COUNTERS // LINE, LINE // 8), np.uint8)
+    for line, often in zip(lines["line"].to_pylist(), lines["often"]):
+        bits[line] = np.frombuffer(often.as_buffer(), np.uint8)
+    return bits.ravel()
+
+
+def count_windows(longest: int, often):
     """A function from batches of ``lang, text`` to their distinct windows with the number of occurrences.
 
-    Columns ``w1`` to ``w<longest>`` hold the words, the empty string where the piece has no more.
+    Columns ``w1`` to ``w<longest>`` hold the words, the empty string where the piece has no more.  A window also
+    ends where ``often``, a broadcast of frequent_beginnings, shows that no frequent phrase reaches further.
     """
     names = [f"w{k + 1}" for k in range(longest)]
 
     def counted(batches):
-        for batch in slices(batches, max_bytes=8 << 20):
-            vocab, codes, text, piece = _words(batch.column("text"))
-            if not len(codes):
+        for batch in slices(batches, max_bytes=1 << 20):
+            windows = _Windows(batch, longest)
+            if not len(windows.text):
                 continue
-            langs = batch.column("lang").dictionary_encode()
-            leads = [codes + 1]
-            for k in range(1, longest):
-                lead = np.zeros(len(codes), np.int64)
-                lead[:-k] = np.where(piece[k:] == piece[:-k], codes[k:] + 1, 0)
-                leads.append(lead)
-            key, kinds = langs.indices.to_numpy().astype(np.int64)[text], len(langs.dictionary)
-            for lead in leads:  # number the distinct beginnings anew for each word, so that keys stay small
-                if kinds * (len(vocab) + 1) >= 1 << 62:
+            on = np.ones(len(windows.text), bool)
+            for lead, (counter, _) in zip(windows.leads[1:], windows.counters()):
+                on &= (often.value[counter >> 3] >> (7 - (counter & 7)).astype(np.uint8) & 1).astype(bool)
+                lead *= on
+            key, kinds, words = windows.lang(), len(windows.langs.dictionary), len(windows.vocab) + 1
+            for lead in windows.leads:
+                if kinds * words >= 1 << 62:  # number the distinct beginnings anew, so that keys fit
                     kept, key = np.unique(key, return_inverse=True)
                     kinds = len(kept)
-                key = key * (len(vocab) + 1) + lead
-                kinds *= len(vocab) + 1
+                key, kinds = key * words + lead, kinds * words
             _, where, counts = np.unique(key, return_index=True, return_counts=True)
-            padded = pa.concat_arrays([pa.array([""]), vocab])
+            padded = pa.concat_arrays([pa.array([""]), windows.vocab])
             yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(langs.indices.take(pa.array(text[where]))),
-                 *(padded.take(pa.array(lead[where])) for lead in leads), pa.array(counts)],
+                [windows.langs.dictionary.take(windows.langs.indices.take(pa.array(windows.text[where]))),
+                 *(padded.take(pa.array(lead[where])) for lead in windows.leads), pa.array(counts)],
                 ["lang", *names, "times"])
     return counted
 
@@ -77,10 +151,12 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
 
     Each lang also has a row of size 0, with an empty phrase and the number of all its words.
     """
-    names = [f"w{k + 1}" for k in range(longest)]
-    windows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
-        count_windows(longest), f"lang string, {', '.join(f'{n} string' for n in names)}, times long")
-    columns = ", ".join(names)
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    often = docs.sparkSession.sparkContext.broadcast(frequent_beginnings(texts, longest, least))
+    columns = [f"w{k + 1}" for k in range(longest)]
+    windows = texts.mapInArrow(count_windows(longest, often),
+                               f"lang string, {', '.join(f'{c} string' for c in columns)}, times long")
+    columns = ", ".join(columns)
     return docs.sparkSession.sql(
         f"""select lang, size(words) size, concat_ws(' ', words) phrase, times
             from (select lang, array_compact(array({columns})) words, sum(times) times
