@@ -103,6 +103,24 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, length: int
     return written.withColumn("first_token", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 
 
+class Sequences:
+    """The sequences of one file, which is mapped into memory: ``self[k]`` reads nothing of the others."""
+
+    def __init__(self, path: str):
+        self.batches = list(pa.ipc.open_stream(pa.memory_map(path)))
+
+    def __len__(self) -> int:
+        return sum(map(len, self.batches))
+
+    def __getitem__(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sequence k's ids, a view of the file, and its mask."""
+        if not 0 <= k < len(self):
+            raise IndexError(k)
+        row = self.batches[k // BATCH_ROWS].slice(k % BATCH_ROWS, 1)
+        return (row.column("input_ids").flatten().to_numpy(),
+                row.column("mask").flatten().to_numpy(zero_copy_only=False))
+
+
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """Per document in the files: ``doc_id, start, n_tokens, ids_crc32``, read one record batch at a time.
 
@@ -116,7 +134,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 with store.open_input_stream(f"{root}/{name}") as source, pa.ipc.open_stream(source) as stream:
                     yield from _documents(stream, first)
 
-    return (files.select("file", "first_token").repartition("file")
+    return (files.select("file", "first_token").repartition(max(files.count(), 1), "file")
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 

@@ -39,8 +39,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, that stay."""
-    stay = checkpointed(exact_duplicates(docs).filter("kept").select(
-        F.unhex("text_sha256").alias("_sha"), F.col("doc_id").alias("_keep")))
-    named = docs.withColumn("_text", F.unhex(F.sha2(normalized(), 256)))
-    return (named.join(stay, (F.col("_text") == F.col("_sha")) & F.col("doc_id").eqNullSafe(F.col("_keep")))
-            .dropDuplicates(["_text"]).select(*docs.columns))
+    stay = checkpointed(exact_duplicates(docs).filter("kept").select(F.unhex("text_sha256").alias("sha"), "doc_id"))
+    rows = docs.select(F.struct("*").alias("row"), F.unhex(F.sha2(normalized(), 256)).alias("text_sha"))
+    return (rows.join(stay, (F.col("text_sha") == F.col("sha")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+            .dropDuplicates(["text_sha"]).select("row.*"))

@@ -7,7 +7,6 @@ the highest sum over its words.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -22,7 +21,6 @@ TRAINING_DOCS = 5000
 VOCABULARY = 40_000
 LONGEST = 4
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 class Model(NamedTuple):
@@ -99,7 +97,7 @@ class Judge:
         """Log frequencies of new words by language, and in the last column whether they have a letter."""
         rows, sizes, letters = [], [], []
         for raw in words:
-            word = NOT_LETTERS.sub("", raw.decode().lower())
+            word = "".join(filter(str.isalpha, raw.decode().lower()))
             letters.append(bool(word))
             found = [self.model.words[word]] if word in self.model.words else []
             for size in range(LONGEST, 0, -1):

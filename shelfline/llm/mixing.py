@@ -79,8 +79,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixture itself: rows of ``docs``, all columns, each as often as the mixture takes it."""
-    times = (mix_sources(docs, **options).groupBy("doc_id", "text_hash").agg(F.sum("times").alias("_times"))
-             .filter("_times > 0").withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
-    one_each = docs.withColumn("_text", F.xxhash64("text")).dropDuplicates(["_text", "doc_id"])
-    return (one_each.join(times, (F.col("_text") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_turn", F.explode(F.expr("sequence(1, _times)"))).select(*docs.columns))
+    times = (mix_sources(docs, **options).groupBy("doc_id", "text_hash").agg(F.sum("times").alias("times"))
+             .filter("times > 0"))
+    one_each = (docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash"), F.col("doc_id").alias("id"))
+                .dropDuplicates(["hash", "id"]))
+    return (one_each.join(times, (F.col("hash") == F.col("text_hash")) & F.col("id").eqNullSafe(F.col("doc_id")))
+            .withColumn("turn", F.explode(F.expr("sequence(1, times)"))).select("row.*"))
