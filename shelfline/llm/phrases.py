@@ -19,6 +19,7 @@ PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 BETWEEN_WORDS = PIECE_ENDS | np.isin(np.arange(256), [*b" \t"])
 COUNTERS = 1 << 26
 LINE = 1 << 16
+HELD_ROWS = 1_000_000
 TOP_GROUPS = 256
 
 
@@ -60,14 +61,13 @@ class _Windows:
         return self.langs.indices.to_numpy().astype(np.int64)[self.text]
 
     def counters(self):
-        """For 2 words, 3 words and so on: the counter of each window's beginning, and whether it has so many words."""
+        """For 1 word, 2 words and so on: the counter of each window's beginning, and whether it has so many words."""
         names = [xxhash.xxh3_64_intdigest(lang) for lang in self.langs.dictionary.to_pylist()]
         hashes = np.array([0, *map(xxhash.xxh3_64_intdigest, self.vocab.to_pylist())], np.uint64)
         total = np.array(names, np.uint64)[self.lang()]
-        for k, lead in enumerate(self.leads):
+        for lead in self.leads:
             total = mix(total + hashes[lead])
-            if k:
-                yield (total % np.uint64(COUNTERS)).astype(np.uint32), lead > 0
+            yield (total % np.uint64(COUNTERS)).astype(np.uint32), lead > 0
 
 
 def _tally(longest: int):
@@ -80,10 +80,9 @@ def _tally(longest: int):
                 seen[met] = np.minimum(seen[met] + times, 255)
         for line in range(COUNTERS // LINE):
             own = seen[line * LINE:(line + 1) * LINE]
-            met = np.flatnonzero(own)
-            if len(met):
-                yield pa.RecordBatch.from_pydict({"line": pa.array([line], pa.int32()), "met": [met.astype("<u2").tobytes()],
-                                                  "times": [own[met].tobytes()]})
+            if own.any():
+                yield pa.RecordBatch.from_pydict({"line": pa.array([line], pa.int32()),
+                                                  "times": [pa.compress(own.tobytes(), "zstd", asbytes=True)]})
     return tallied
 
 
@@ -92,9 +91,10 @@ def _often(least: int):
     def marked(batches):
         total = {}
         for batch in batches:
-            for line, met, times in zip(*(column.to_pylist() for column in batch.columns)):
-                own, met = total.setdefault(line, np.zeros(LINE, np.uint8)), np.frombuffer(met, "<u2")
-                own[met] = np.minimum(own[met] + np.frombuffer(times, np.uint8).astype(np.int64), 255)
+            for line, times in zip(*(column.to_pylist() for column in batch.columns)):
+                times = np.frombuffer(pa.decompress(times, LINE, "zstd"), np.uint8)
+                own = total.setdefault(line, np.zeros(LINE, np.uint8))
+                own += np.minimum(times, 255 - own)
         for line, own in total.items():
             yield pa.RecordBatch.from_pydict({"line": pa.array([line], pa.int32()),
                                               "often": [np.packbits(own >= min(least, 255)).tobytes()]})
@@ -102,11 +102,11 @@ def _often(least: int):
 
 
 def frequent_beginnings(texts: DataFrame, longest: int, least: int) -> np.ndarray:
-    """A bit for each counter: unset if no phrase of two or more words that falls on it occurs ``least`` times.
+    """A bit for each counter: unset if no word or phrase that falls on it occurs ``least`` times.
 
     Phrases share a fixed number of counters, so the result has the same size for every corpus.
     """
-    lines = (texts.mapInArrow(_tally(longest), "line int, met binary, times binary").repartition("line")
+    lines = (texts.mapInArrow(_tally(longest), "line int, times binary").repartition("line")
              .mapInArrow(_often(least), "line int, often binary").toArrow())
     bits = np.zeros((COUNTERS // LINE, LINE // 8), np.uint8)
     for line, often in zip(lines["line"].to_pylist(), lines["often"]):
@@ -120,15 +120,33 @@ def count_windows(longest: int, often):
     Columns ``w1`` to ``w<longest>`` hold the words, the empty string where the piece has no more.  A window also
     ends where ``often``, a broadcast of frequent_beginnings, shows that no frequent phrase reaches further.
     """
-    names = [f"w{k + 1}" for k in range(longest)]
+    names = ["lang", *(f"w{k + 1}" for k in range(longest))]
+
+    def added_up(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        """The same with one row per window, in their order, which makes neighbours alike and the shuffle small."""
+        table = pa.Table.from_batches(held).group_by(names).aggregate([("times", "sum")])
+        table = table.rename_columns([*names, "times"]).sort_by([(name, "ascending") for name in names])
+        return table.to_batches(max_chunksize=50_000)
 
     def counted(batches):
+        held = []
+        for batch in windows_of(batches):
+            held.append(batch)
+            if sum(map(len, held)) > HELD_ROWS:
+                held = added_up(held)
+                if sum(map(len, held)) > HELD_ROWS // 2:
+                    yield from held
+                    held = []
+        if held:
+            yield from added_up(held)
+
+    def windows_of(batches):
         for batch in slices(batches, max_bytes=1 << 20):
             windows = _Windows(batch, longest)
             if not len(windows.text):
                 continue
             on = np.ones(len(windows.text), bool)
-            for lead, (counter, _) in zip(windows.leads[1:], windows.counters()):
+            for lead, (counter, _) in zip(windows.leads, windows.counters()):
                 on &= (often.value[counter >> 3] >> (7 - (counter & 7)).astype(np.uint8) & 1).astype(bool)
                 lead *= on
             key, kinds, words = windows.lang(), len(windows.langs.dictionary), len(windows.vocab) + 1
@@ -142,7 +160,7 @@ def count_windows(longest: int, often):
             yield pa.RecordBatch.from_arrays(
                 [windows.langs.dictionary.take(windows.langs.indices.take(pa.array(windows.text[where]))),
                  *(padded.take(pa.array(lead[where])) for lead in windows.leads), pa.array(counts)],
-                ["lang", *names, "times"])
+                [*names, "times"])
     return counted
 
 
@@ -153,15 +171,15 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     often = docs.sparkSession.sparkContext.broadcast(frequent_beginnings(texts, longest, least))
-    columns = [f"w{k + 1}" for k in range(longest)]
+    names = [f"w{k + 1}" for k in range(longest)]
     windows = texts.mapInArrow(count_windows(longest, often),
-                               f"lang string, {', '.join(f'{c} string' for c in columns)}, times long")
-    columns = ", ".join(columns)
+                               f"lang string, {', '.join(f'{n} string' for n in names)}, times long")
+    columns, real = ", ".join(names), " and ".join(f"{n} is distinct from ''" for n in names)
     return docs.sparkSession.sql(
         f"""select lang, size(words) size, concat_ws(' ', words) phrase, times
             from (select lang, array_compact(array({columns})) words, sum(times) times
-                  from {{windows}} group by lang, rollup({columns}))
-            where (times >= {least} or size(words) = 0) and not array_contains(words, '')""", windows=windows)
+                  from {{windows}} group by lang, rollup({columns}) having {real})
+            where times >= {least} or size(words) = 0""", windows=windows)
 
 
 def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int = 2000, inside: int = 80) -> DataFrame:
