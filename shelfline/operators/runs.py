@@ -29,7 +29,7 @@ def manifest_violations() -> Column:
         ("success_with_error", success & c("error_message").isNotNull()),
         ("success_counts", success & (c("valid_records") + c("invalid_records") != c("total_records"))),
         ("failed_valid", failed & (c("valid_records") != 0)),
-        ("failed_no_error", failed & _blank(c("error_message"))),
+        ("failed_no_error", failed & (F.coalesce(c("error_message"), F.lit("")) == "")),
     ]
     return F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(n)) for n, cond in rules]),
                     lambda x: x.isNotNull())
@@ -72,7 +72,10 @@ def import_health(manifests: DataFrame) -> DataFrame:
 
 
 def retention_plan(manifests: DataFrame, cutoff) -> DataFrame:
-    """Runs whose every manifest finished before ``cutoff``, sparing each job's latest success."""
+    """Runs whose every manifest finished before ``cutoff``, sparing each job's latest success.
+
+    A run that one job protects is listed under no job, as its artifacts are the same.
+    """
     rows = manifests.select(*MANIFEST_COLUMNS).distinct()
     protected = (rows.filter(F.col("status") == "success")
                  .groupBy("job_name")
@@ -85,7 +88,7 @@ def retention_plan(manifests: DataFrame, cutoff) -> DataFrame:
     expired = runs.filter(F.col("last_finished_at") < F.lit(cutoff).cast("timestamp"))
     per_job = rows.select("job_name", "import_id").distinct()
     return (per_job.join(expired, "import_id")
-            .join(protected, ["job_name", "import_id"], "left_anti")
+            .join(protected, "import_id", "left_anti")
             .select("job_name", "import_id", "last_finished_at", "paths"))
 
 
