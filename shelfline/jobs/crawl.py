@@ -37,14 +37,13 @@ def reachable_from_states(states: DataFrame) -> DataFrame:
     readable = states.filter(F.col("has_state")).select("import_id", F.col("url").alias("node")).distinct()
     seeds = (links.join(roots, (links.import_id == roots.import_id) & (links.page_id == roots.root_page))
              .select(links.import_id, F.col("dst_url").alias("node"), F.lit(1).alias("hops"))
-             .groupBy("import_id", "node").agg(F.min("hops").alias("hops"))
-             .unionByName(roots.select("import_id", F.lit(root_url).alias("node"), F.lit(0).alias("hops"))))
-    edges = links.select("import_id", F.col("src_url").alias("src"), F.col("dst_url").alias("dst"))
+             .filter(F.col("node") != root_url).distinct())
+    # The root is never walked into: a copy of it that landed later must not add its links.
+    edges = (links.select("import_id", F.col("src_url").alias("src"), F.col("dst_url").alias("dst"))
+             .filter(F.col("dst") != root_url))
     reached = graph.reachable(edges, seeds, readable)
-    reached = reached.groupBy("import_id", "node").agg(F.min("hops").alias("hops"))
     loaded = readable.withColumn("loaded", F.lit(True))
-    return (reached.filter(F.col("node") != root_url)
-            .join(loaded, ["import_id", "node"], "left")
+    return (reached.join(loaded, ["import_id", "node"], "left")
             .select("import_id", F.col("node").alias("url"), F.col("hops").cast("int"),
                     pages.url_depth(F.col("node")).alias("depth"),
                     F.coalesce(F.col("loaded"), F.lit(False)).alias("loaded")))

@@ -7,35 +7,41 @@ folder, which cuts the lineage so a lost executor recomputes one round, not the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpointed as _cut
 
+MOST_TABLES = 32
+
 
 def reachable(edges: DataFrame, seeds: DataFrame, expandable: DataFrame) -> DataFrame:
     """Minimal hop counts from seeds over edges, per run.
 
     edges: ``import_id, src, dst``; seeds: ``import_id, node, hops``; expandable: ``import_id,
     node`` — only these nodes add their out-edges.  Seeds already count as visited; a node is
-    reported once, at its smallest hop count; cycles end the walk.
+    reported once, at its smallest hop count; cycles end the walk.  A hop writes only the nodes it
+    found; the tables of earlier hops are put together only once there are MOST_TABLES of them.
     """
     edges = _cut(edges.select("import_id", "src", "dst").distinct()
                  .repartition("import_id", "src"))
     expandable = expandable.select("import_id", "node").distinct()
-    visited = _cut(seeds.select("import_id", "node", "hops"))
-    frontier = visited
+    frontier = _cut(seeds.select("import_id", "node", "hops"))
+    visited = [frontier]
     while True:
         step = (frontier.join(expandable, ["import_id", "node"], "left_semi")
                 .join(edges, (frontier.import_id == edges.import_id) & (frontier.node == edges.src))
                 .select(frontier.import_id, F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops"))
                 .groupBy("import_id", "node").agg(F.min("hops").alias("hops"))
-                .join(visited, ["import_id", "node"], "left_anti"))
+                .join(reduce(DataFrame.unionByName, visited), ["import_id", "node"], "left_anti"))
         frontier = _cut(step)
         if frontier.isEmpty():
-            break
-        visited = _cut(visited.unionByName(frontier))
-    return visited
+            return reduce(DataFrame.unionByName, visited)
+        visited.append(frontier)
+        if len(visited) == MOST_TABLES:
+            visited = [_cut(reduce(DataFrame.unionByName, visited))]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
