@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import analytics, market, normalize
 from ..plans import layers
-from ..session import scratch_path, spread
+from ..session import checkpointed, scratch_path, spread
 from ..sources import landed
 from ..tables import load
 
@@ -90,6 +90,16 @@ def unit_prices(spark: SparkSession, root: str) -> DataFrame:
     return analytics.unit_prices(valid_catalog(spark, root))
 
 
+def find_shrunken_packs(spark: SparkSession, root: str) -> DataFrame:
+    """Hidden price rises: smaller packs at a higher price per unit."""
+    return analytics.shrunken_packs(valid_catalog(spark, root))
+
+
+def complete_price_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid record, its gaps filled from other records of the same store product."""
+    return analytics.complete_records(checkpointed(valid_catalog(spark, root)))
+
+
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
     return analytics.price_changes(valid_catalog(spark, root))
 

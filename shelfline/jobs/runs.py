@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import market
+from ..operators import market, payloads
 from ..operators import offers as offer_ops
 from ..operators import runs as run_ops
 from ..operators.analytics import first_request
 from ..plans import imports, layers
-from ..session import scratch_path
+from ..session import checkpointed, scratch_path
 from ..tables import load
 from . import catalog
 
@@ -64,10 +64,28 @@ def offers_active_on_day(spark: SparkSession, root: str, day=DEFAULT_OFFER_DAY)
     return offer_ops.offers_active_on_day(load(spark, root, "offer_rows"), day)
 
 
+def _valid_offers(spark: SparkSession, root: str) -> DataFrame:
+    offers = offer_ops.validate_offers(load(spark, root, "offer_rows")).filter(F.size("violations") == 0)
+    return offer_ops.distinct_offers(offers)
+
+
 def apply_offers_to_prices(spark: SparkSession, root: str) -> DataFrame:
     """Every valid price record that an offer covers on its day, with the best offer price."""
-    offers = offer_ops.validate_offers(load(spark, root, "offer_rows")).filter(F.size("violations") == 0)
-    return market.apply_offers(catalog.valid_catalog(spark, root), offer_ops.distinct_offers(offers))
+    return market.apply_offers(catalog.valid_catalog(spark, root), _valid_offers(spark, root))
+
+
+def check_offer_discounts(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Whether offers are cheaper than the same products were before."""
+    return market.offer_discounts(checkpointed(catalog.valid_catalog(spark, root)), _valid_offers(spark, root), days)
+
+
+def assemble_payloads(spark: SparkSession, root: str, limit: int = payloads.MOST_RECORDS) -> DataFrame:
+    """The valid records of every requested file run, nested by store under the run's header."""
+    headers = first_request(load(spark, root, "import_runs").filter("source_kind = 'file'")).select(
+        "import_id", F.col("started_at").alias("imported_at"), F.lit("scraper").alias("source_type"),
+        F.col("source_path").alias("source_artifact_path"))
+    return payloads.assemble_payloads(checkpointed(catalog.valid_catalog(spark, root)), headers, payloads.PRICE_FIELDS,
+                                      by=("import_id", "store"), limit=limit)
 
 
 def publish_price_feed(spark: SparkSession, root: str, out_root: str | None = None,

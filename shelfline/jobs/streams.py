@@ -8,11 +8,9 @@ from ..plans import current_prices
 from ..session import scratch_path
 from ..streaming import landing
 
-RAW_FILE = "raw_listings.parquet"
-
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
-    return landing.landed_stream(spark, root, RAW_FILE)
+    return landing.landed_stream(spark, f"{root.rstrip('/')}/raw_listings.parquet")
 
 
 def stream_land_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -51,42 +51,101 @@ def unit_prices(valid: DataFrame) -> DataFrame:
             .filter(F.col("unit_basis").isNotNull()))
 
 
-def price_changes(valid: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
-    """Each record whose price differs from the previous record of the same store product.
+ORDER = ["captured_at", "file_path", "record_pos"]
+
+
+def with_previous(records: DataFrame, values: list[str], bucket_seconds: int = 86400) -> DataFrame:
+    """Records of store products with ``previous``: when the product's record before was captured, and its ``values``.
 
     The ordering window is split by capture day as well as by product, so a product with a very
     large share of records is spread over one task per day instead of one task.  The first
     record of each day takes its predecessor from the last record of the product's previous
-    non-empty day, found on a small per-(product, day) table.
+    non-empty day, found on a small per-(product, day) table.  Records without source_id are left out.
     """
-    order = ["captured_at", "file_path", "record_pos"]
-    keyed = (valid.filter(F.col("source_id").isNotNull())
-             .select("store", "source_id", "captured_at", "price_amount", "file_path", "record_pos")
+    keyed = (records.filter(F.col("source_id").isNotNull())
              .withColumn("_b", F.floor(F.unix_seconds("captured_at") / bucket_seconds)))
-    w = Window.partitionBy("store", "source_id", "_b").orderBy(*order)
-    rows = (keyed.withColumn("_rn", F.row_number().over(w))
-            .withColumn("_prev_price", F.lag("price_amount").over(w))
-            .withColumn("_prev_time", F.lag("captured_at").over(w)))
-    last = (keyed.groupBy("store", "source_id", "_b")
-            .agg(F.max(F.struct(*order, "price_amount")).alias("_last")))
-    carry = (last.withColumn("_carry", F.lag("_last").over(Window.partitionBy("store", "source_id").orderBy("_b")))
-             .select("store", "source_id", "_b", "_carry"))
-    firsts = rows.filter(F.col("_rn") == 1).join(carry, ["store", "source_id", "_b"], "left")
-    rest = rows.filter(F.col("_rn") > 1).withColumn("_carry", F.lit(None).cast(carry.schema["_carry"].dataType))
-    both = firsts.unionByName(rest)
-    prev_price = F.when(F.col("_rn") == 1, F.col("_carry.price_amount")).otherwise(F.col("_prev_price"))
-    prev_time = F.when(F.col("_rn") == 1, F.col("_carry.captured_at")).otherwise(F.col("_prev_time"))
-    return (both.select("store", "source_id", "captured_at", "price_amount", "file_path", "record_pos",
-                        prev_price.alias("previous_price"), prev_time.alias("previous_captured_at"))
-            .filter(F.col("previous_price").isNotNull() & (F.col("previous_price") != F.col("price_amount")))
-            .select("store", "source_id", "previous_captured_at", "captured_at", "previous_price",
-                    "price_amount",
-                    F.when(F.col("previous_price") != 0,
-                           (F.col("price_amount") - F.col("previous_price")).cast("double")
-                           / F.col("previous_price").cast("double") * 100).alias("change_pct"),
+    record = F.struct(*ORDER, *values)
+    w = Window.partitionBy("store", "source_id", "_b").orderBy(*ORDER)
+    rows = keyed.withColumn("_rn", F.row_number().over(w)).withColumn("previous", F.lag(record).over(w))
+    last = keyed.groupBy("store", "source_id", "_b").agg(F.max(record).alias("_last"))
+    carry = last.select("store", "source_id", "_b",
+                        F.lag("_last").over(Window.partitionBy("store", "source_id").orderBy("_b")).alias("_carry"))
+    firsts = (rows.filter(F.col("_rn") == 1).join(carry, ["store", "source_id", "_b"], "left")
+              .withColumn("previous", F.col("_carry")).drop("_carry"))
+    return firsts.unionByName(rows.filter(F.col("_rn") > 1)).drop("_b", "_rn")
+
+
+def price_changes(valid: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+    """Each record whose price differs from the previous record of the same store product."""
+    before = F.col("previous.price_amount")
+    rows = with_previous(valid.select("store", "source_id", *ORDER, "price_amount"), ["price_amount"], bucket_seconds)
+    return (rows.filter(before != F.col("price_amount"))
+            .select("store", "source_id", F.col("previous.captured_at").alias("previous_captured_at"), "captured_at",
+                    before.alias("previous_price"), "price_amount",
+                    F.when(before != 0, (F.col("price_amount") - before).cast("double") / before.cast("double") * 100)
+                    .alias("change_pct"),
                     "file_path", "record_pos"))
 
 
+def shrunken_packs(valid: DataFrame) -> DataFrame:
+    """Records whose pack is smaller than in the product's record before, but dearer per kilogram, liter or piece.
+
+    Only records with a pack size are compared.  Sizes and prices per unit are compared as whole numbers, so that
+    rounding makes no rise.
+    """
+    units = F.create_map(*[x for u, (basis, per) in UNIT_BASIS.items()
+                           for x in (F.lit(u), F.struct(F.lit(basis).alias("basis"), F.lit(per).cast("int").alias("per")))])
+    sized = (valid.filter("quantity_value > 0").withColumn("unit", F.try_element_at(units, F.col("quantity_unit")))
+             .filter("unit is not null")
+             .select("store", "source_id", *ORDER, "price_amount", F.col("unit.basis").alias("unit_basis"),
+                     (F.col("quantity_value").cast("double") / F.col("unit.per")).alias("quantity"),
+                     F.expr("cast(quantity_value * 1000 as decimal(18, 0)) * cast(1000 / unit.per as int)")
+                     .cast("decimal(21, 0)").alias("size"),
+                     F.expr("cast(price_amount * 100 as decimal(17, 0))").alias("cents")))
+    rows = with_previous(sized, ["price_amount", "unit_basis", "quantity", "size", "cents"])
+    rise = F.expr("(cents / cast(size as double)) / (previous.cents / cast(previous.size as double)) * 100 - 100")
+    return (rows.filter("unit_basis = previous.unit_basis and size < previous.size")
+            .filter("cents * previous.size > previous.cents * size")
+            .select("file_path", "record_pos", "store", "source_id", "unit_basis",
+                    F.col("previous.quantity").alias("previous_quantity"), "quantity",
+                    F.col("previous.price_amount").alias("previous_price"), "price_amount",
+                    F.when(F.col("previous.cents") > 0, rise).alias("rise_pct")))
+
+
+FILLED = ["brand", "category_group", "category", "quantity"]
+
+
+def complete_records(valid: DataFrame) -> DataFrame:
+    """Valid records whose missing brand, categories and pack size come from other records of the same store product.
+
+    The most frequent value fills a gap, of several the smallest; ``filled`` lists the fields.  Records without
+    source_id, and fields that no record of the product has, stay as they are.
+    """
+    text, none = "string", F.lit(None)
+    values = F.array(*[F.struct(F.lit(field).alias("field"), F.col(field).alias("text"), none.cast(text).alias("unit"),
+                                none.cast("decimal(18,3)").alias("value")) for field in FILLED[:3]],
+                     F.struct(F.lit("quantity").alias("field"), none.cast(text).alias("text"),
+                              F.col("quantity_unit").alias("unit"), F.col("quantity_value").alias("value")))
+    seen = (valid.filter("source_id is not null").select("store", "source_id", F.explode(values).alias("v"))
+            .select("store", "source_id", "v.*").filter("text is not null or (unit is not null and value is not null)")
+            .groupBy("store", "source_id", "field", "text", "unit", "value").count())
+    usual = (seen.groupBy("store", "source_id", "field")
+             .agg(F.min(F.struct((-F.col("count")).alias("times"), "text", "unit", "value")).alias("best"))
+             .groupBy("store", "source_id")
+             .agg(*[F.max(F.when(F.col("field") == field, F.col("best"))).alias(f"_{field}") for field in FILLED]))
+    missing = {field: F.col(field).isNull() for field in FILLED[:3]}
+    missing["quantity"] = F.col("quantity_value").isNull() | F.col("quantity_unit").isNull()
+    filled = F.array_compact(F.array(*[F.when(missing[field] & F.col(f"_{field}").isNotNull(), F.lit(field))
+                                       for field in FILLED]))
+    gap = F.array_contains("filled", "quantity")
+    return (valid.join(usual, ["store", "source_id"], "left").withColumn("filled", filled)
+            .select("file_path", "record_pos", "store", "source_id", "normalized_name", "price_amount",
+                    *[F.coalesce(field, f"_{field}.text").alias(field) for field in FILLED[:3]],
+                    F.when(gap, F.col("_quantity.value")).otherwise(F.col("quantity_value")).alias("quantity_value"),
+                    F.when(gap, F.col("_quantity.unit")).otherwise(F.col("quantity_unit")).alias("quantity_unit"),
+                    "filled"))
+
+
 def price_outliers(valid: DataFrame, factor: float = 10.0, min_records: int = 3) -> DataFrame:
     """Records priced more than ``factor`` times above or below their product's lower median.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.values import utc_date
-from ..operators import normalize
+from ..operators import normalize, payloads
 from ..operators.analytics import first_request
 from ..operators.runs import MANIFEST_COLUMNS
 from ..sources import landed
@@ -312,7 +312,10 @@ def import_saved_pages(spark: SparkSession, root: str, out_root: str | None = No
 
 def import_offers(spark: SparkSession, root: str, out_root: str | None = None,
                         store_slugs: list[str] | None = None) -> ImportResult:
-    """Validate landed offer files: quarantine rejected offers with every broken rule, one manifest per run."""
+    """Validate landed offer files: quarantine rejected offers with every broken rule, one manifest per run.
+
+    The layer ``payloads`` holds the valid offers of each successful run, nested under the run's header.
+    """
     from ..operators import offers as offer_ops
     target = layers.new_target(spark, out_root)
     runs = new_runs(spark, root, target, "offers", store_slugs)
@@ -329,6 +332,14 @@ def import_offers(spark: SparkSession, root: str, out_root: str | None = None,
     manifests = decide(r, counts, None, F.lit("run_offer_import"), target, single_store=False,
                        extra_failure=(F.col("_no_header") & (F.coalesce(F.col("_total"), F.lit(0)) > 0),
                                       F.lit("incomplete batch header: valid_on is missing")))
+    manifests = layers.staged(manifests, "offer-manifests")
+    successful = manifests.filter("status = 'success'").select("import_id", "raw_artifact_path")
+    headers = runs.join(successful, "import_id").select(
+        "import_id", F.col("started_at").alias("imported_at"), "valid_on",
+        F.col("raw_artifact_path").alias("source_artifact_path"))
+    valid = offer_ops.typed_offers(checked.filter(F.col("reject_reason").isNull()))
+    layers.write_layer(payloads.assemble_payloads(valid, headers, payloads.OFFER_FIELDS, one_store=False),
+                       target, "payloads", "imported_at")
     return finish(spark, target, runs, checked, manifests, written_counts(raw_rows, "raw", "started_at"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.values import utc_date
 from ..session import path_exists, scratch_path
 
-LAYERS = ("raw", "normalized", "quarantine", "manifests")
+LAYERS = ("raw", "normalized", "payloads", "quarantine", "manifests")
 PARTITIONS = "run_date date, import_id string, attempt string"
 
 

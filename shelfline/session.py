@@ -62,10 +62,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def _storage(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any storage that Spark can reach."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+    storage, found = _storage(spark, path)
+    return storage.exists(found)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file and no folder."""
+    storage, found = _storage(spark, path)
+    return storage.exists(found) and storage.getFileStatus(found).isFile()
 
 
 def checkpointed(df):

@@ -16,21 +16,22 @@ from pyspark.sql import functions as F
 from ..functions.values import utc_date, utc_hour
 from ..operators import normalize
 from ..plans import current_prices
-from ..session import path_exists
+from ..session import is_file, path_exists
 from ..sources import landed
 from ..tables import RAW_LISTINGS
 
 KEY = ["file_path", "record_pos"]
 
 
-def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed record files in ``folder`` as a stream, oldest files first."""
-    reader = (spark.readStream.schema(RAW_LISTINGS).option("pathGlobFilter", file_glob)
-              .option("latestFirst", "false"))
+def landed_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed records as a stream, oldest files first.  ``table``: a folder that files land in, or one file."""
+    reader = spark.readStream.schema(RAW_LISTINGS).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if is_file(spark, table):  # Spark streams folders only
+        folder, _, name = table.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(table)
 
 
 def _unseen(batch: DataFrame, target: str) -> DataFrame:

@@ -96,9 +96,11 @@ def test_manifest_rules_and_health(spark):
             ("c", "", "done", t0, t1, None, None, -1, 0, 0, "x")]
     df = spark.createDataFrame(rows, cols)
     v = {r.import_id: r.violations for r in runs.validate_manifest_log(df).collect()}
-    assert v == {"a": [], "b": ["finished_before_started", "failed_valid", "failed_no_error"],
+    assert v == {"a": [], "b": ["finished_before_started", "failed_valid"],
                  "c": ["job_name", "status", "counts"]}
     health = {r.job_name: r for r in runs.import_health(df).collect()}
+    silent = df.withColumn("error_message", F.lit(""))
+    assert "failed_no_error" in {r.import_id: r.violations for r in runs.validate_manifest_log(silent).collect()}["b"]
     assert health["job"].runs == 2 and health["job"].failed_runs == 1
     assert health["job"].reject_rate == 0.2
     assert health["job"].last_status == "failed"
@@ -153,3 +155,58 @@ def test_price_changes_across_day_buckets(spark):
         (2, "1.00", "1.20"), (3, "1.20", "1.10"), (5, "1.10", "0.00"), (6, "0.00", "0.50")]
     assert got[-1].change_pct is None
     assert abs(got[0].change_pct - 20.0) < 1e-9
+
+
+def test_matching_splits_common_grams(spark):
+    # Names that share nearly all of their q-grams, in one pack size.
+    rows = [(["ALDI", "Jumbo", "Vomar"][n % 3], f"verse halfvolle melk soort {n:03}", Decimal("1.000"), "l") for n in range(90)]
+    keys = spark.createDataFrame(rows, "store string, normalized_name string, quantity_value decimal(18,3), "
+                                       "quantity_unit string")
+    want = {(a[0], a[1], b[0], b[1]) for a in rows for b in rows
+            if a[0] != b[0] and a[:2] < b[:2] and 1 - _lev(a[1], b[1]) / 30 >= 0.92}
+    found = matching.similar_pairs(keys, 0.92, group_names=7)
+    assert want and {(r.store_a, r.name_a, r.store_b, r.name_b) for r in found.collect()} == want
+    pre = spark.createDataFrame([(n, "melk", 500) for n in range(500)], "key_id long, token string, df long")
+    for side in matching._dealt(pre, 50):
+        sizes = [r["count"] for r in side.groupBy("token", "row", "column").count().collect()]
+        assert len(sizes) == 100 and max(sizes) <= 2 * 50 and sum(sizes) == 5000
+
+
+def test_long_walks_put_their_tables_together(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MOST_TABLES", 3)
+    edges = spark.createDataFrame([("r", n, n + 1) for n in range(9)] + [("r", 5, 0)], "import_id string, src int, dst int")
+    seeds = spark.createDataFrame([("r", 0, 0)], "import_id string, node int, hops int")
+    found = graph.reachable(edges, seeds, edges.select("import_id", F.col("src").alias("node")))
+    assert sorted((r.node, r.hops) for r in found.collect()) == [(n, n) for n in range(10)]
+
+
+def test_only_the_first_landed_root_gives_seeds(spark):
+    from shelfline.jobs import crawl
+    from shelfline.sources import pages
+    import json
+
+    def page(n, path, links):
+        children = [["PRODUCT_MGNL_CATEGORY_CHILDREN_GET", {"res": [{"path": link} for link in links]}]]
+        state = {"props": {"pageProps": {"apiData": json.dumps(children)}}}
+        html = f'<script id="__NEXT_DATA__" type="application/json">{json.dumps(state)}</script>'
+        return n, "r", pages.BASE_URL + path, n, 200, dt.datetime(2026, 3, 1), html
+
+    rows = [page(1, pages.ROOT_PATH, ["/producten/zuivel"]), page(2, pages.ROOT_PATH, ["/producten/later"]),
+            page(3, "/producten/zuivel.html", ["/producten", "/producten/zuivel/kaas"])]
+    table = spark.createDataFrame(rows, "page_id long, import_id string, url string, fetch_seq int, http_status int, "
+                                        "captured_at timestamp, html string")
+    found = {r.url.removeprefix(pages.BASE_URL): (r.hops, r.loaded)
+             for r in crawl.reachable_from_states(pages.page_state(table)).collect()}
+    assert found == {"/producten/zuivel.html": (1, True), "/producten/zuivel/kaas.html": (2, False)}
+
+
+def test_run_protected_in_one_job_is_listed_under_none(spark):
+    day = dt.datetime(2026, 1, 1)
+    rows = [(i, job, "success", day, day + dt.timedelta(hours=h), f"raw/{i}", None, 1, 1, 0, None)
+            for i, job, h in (("a", "job1", 5), ("a", "job2", 1), ("b", "job2", 9), ("c", "job1", 2), ("c", "job2", 3))]
+    table = spark.createDataFrame(rows, "import_id string, job_name string, status string, started_at timestamp, "
+                                        "finished_at timestamp, raw_artifact_path string, normalized_artifact_path string, "
+                                        "total_records long, valid_records long, invalid_records long, error_message string")
+    found = runs.retention_plan(table, dt.datetime(2026, 6, 1)).collect()
+    assert {(r.job_name, r.import_id) for r in found} == {("job1", "c"), ("job2", "c")}
+    assert {(r.last_finished_at, *r.paths) for r in found} == {(day + dt.timedelta(hours=3), "raw/c")}
