@@ -6,7 +6,9 @@ import json
 import math
 from decimal import Decimal
 
-from shelfline.operators import market, product_codes
+from pyspark.sql import functions as F
+
+from shelfline.operators import analytics, market, matching, product_codes
 from shelfline.sources import landed
 
 KEY = "store string, normalized_name string, quantity_value decimal(18,3), quantity_unit string"
@@ -47,6 +49,7 @@ def test_offers_cover_whole_words_categories_and_days(spark):
          ("ALDI", "fixed_price", 5.0, None, None, None, "2026-03-02", "2026-05-01", "melk", None)],
         "store string, offer_type string, fixed_price_amount double, percentage_off long, buy_quantity long, "
         "pay_quantity long, valid_from string, valid_to string, normalized_name string, category string")
+    offers = offers.withColumn("offer_row_id", F.monotonically_increasing_id())
     got = {r.record_pos: (r.offers, r.best_price) for r in market.apply_offers(prices, offers).collect()}
     assert got == {0: (2, 1.0), 4: (1, 5.0)}
     assert market.apply_offers(prices, offers.limit(0)).count() == 0
@@ -136,3 +139,83 @@ def test_fields_are_profiled_by_type(spark):
     assert got == {("ALDI", "store", "string"): (3, 1.0), ("ALDI", "a b'\"", "number"): (1, third),
                    ("ALDI", "x", "null"): (1, third), ("ALDI", "x", "object"): (1, third),
                    ("ALDI", "x", "number"): (1, third), ("ALDI", "X", "boolean"): (1, third)}
+
+
+RECORD = ("file_path string, record_pos long, store string, source_id string, normalized_name string, "
+          "price_amount decimal(18,2), quantity_value decimal(18,3), quantity_unit string, captured_at timestamp, "
+          "brand string, category_group string, category string")
+
+
+def record(pos, source_id, price, size, unit, day, brand=None, group=None, category=None, store="ALDI", name="melk"):
+    return ("f", pos, store, source_id, name, Decimal(price), size and Decimal(size), unit, at(1, day), brand, group, category)
+
+
+def test_smaller_packs_at_a_higher_price_per_unit(spark):
+    rows = [record(0, "p", "2.00", "1", "l", 1), record(1, "p", "1.50", "750", "ml", 2),  # the same per liter
+            record(2, "p", "1.50", "500", "ml", 3), record(3, "p", "1.50", None, None, 4),
+            record(4, "p", "1.40", "400", "ml", 5), record(5, "p", "9.00", "100", "g", 6),  # another basis
+            record(6, "q", "0.00", "2", "pc", 1), record(7, "q", "1.00", "1", "pc", 2),
+            record(8, None, "1.00", "2", "pc", 1), record(9, None, "5.00", "1", "pc", 2)]
+    found = {r.record_pos: r for r in analytics.shrunken_packs(spark.createDataFrame(rows, RECORD)).collect()}
+    assert set(found) == {2, 4, 7}
+    assert (found[2].previous_quantity, found[2].quantity, found[2].unit_basis) == (0.75, 0.5, "l")
+    assert math.isclose(found[2].rise_pct, 50) and math.isclose(found[4].rise_pct, 100 * (3.5 / 3 - 1))
+    assert found[7].rise_pct is None and found[4].previous_price == Decimal("1.50")
+
+
+def test_gaps_are_filled_with_the_usual_value(spark):
+    rows = [record(0, "p", "1", None, None, 1), record(1, "p", "1", "1", "l", 1, "B", "g", "b"),
+            record(2, "p", "1", "1000", "ml", 1, "b", "g", "a"), record(3, "p", "1", "1", "l", 1, "b"),
+            record(4, "q", "1", None, None, 1, None, "other"), record(5, None, "1", None, None, 1)]
+    found = {r.record_pos: r for r in analytics.complete_records(spark.createDataFrame(rows, RECORD)).collect()}
+    values = {n: (r.brand, r.category_group, r.category, r.quantity_value, r.quantity_unit, r.filled) for n, r in found.items()}
+    assert values == {
+        0: ("b", "g", "a", Decimal("1"), "l", ["brand", "category_group", "category", "quantity"]),
+        1: ("B", "g", "b", Decimal("1"), "l", []), 2: ("b", "g", "a", Decimal("1000"), "ml", []),
+        3: ("b", "g", "a", Decimal("1"), "l", ["category_group", "category"]),
+        4: (None, "other", None, None, None, []), 5: (None, None, None, None, None, [])}
+
+
+def test_offers_are_compared_with_earlier_prices(spark):
+    rows = [record(0, "p", "2.00", None, None, 20), record(1, "p", "1.60", None, None, 9), record(2, "p", "1.00", None, None, 4),
+            record(3, "p", "0.10", None, None, 10), record(4, "q", "3.00", None, None, 21), record(5, None, "1", None, None, 21)]
+    offers = spark.createDataFrame([(7, "ALDI", "percentage_discount", None, 50, None, None, "2026-01-10", "2026-01-25", "melk", None),
+                                    (8, "ALDI", "fixed_price", 1.6, None, None, None, "2026-01-20", "2026-01-20", "melk", None)],
+                                   "offer_row_id long, store string, offer_type string, fixed_price_amount double, "
+                                   "percentage_off long, buy_quantity long, pay_quantity long, valid_from string, "
+                                   "valid_to string, normalized_name string, category string")
+    found = market.offer_discounts(spark.createDataFrame(rows, RECORD), offers, days=5).collect()
+    assert {(r.offer_row_id, r.source_id): (r.offer_price, r.prior_price, r.is_discount) for r in found} == {
+        (7, "p"): (0.05, Decimal("1.60"), True), (7, "q"): (1.5, None, None), (8, "p"): (1.6, None, None)}
+
+
+def test_categories_of_matched_products(spark):
+    names = ["melk", "kaas", "brood", "thee"]
+    own = {"ALDI": ["zuivel", "zuivel", "brood", None], "Jumbo": ["melk", "kazen", "bakkerij", "thee"]}
+    rows = [record(n, None, "1", "1", "l", 1, category=c, store=store, name=name)
+            for store, found in own.items() for n, (name, c) in enumerate(zip(names, found))]
+    rows.append(record(9, None, "1", "1", "l", 1, category="aanbieding", store="ALDI", name="melk"))
+    rows += [record(n, None, "1", "1", "l", 1, category="zuivel", store="ALDI", name="melk") for n in (10, 11)]
+    pairs = spark.createDataFrame([("ALDI", n, "Jumbo", n, Decimal("1"), "l", 1.0) for n in names],
+                                  "store_a string, name_a string, store_b string, name_b string, "
+                                  "quantity_value decimal(18,3), quantity_unit string, similarity double")
+    found = {(r.store, r.category): tuple(r)[2:] for r in matching.store_categories(spark.createDataFrame(rows, RECORD), pairs).collect()}
+    assert found == {("ALDI", "zuivel"): ("Jumbo", "kazen", 2, 1, 0.5), ("ALDI", "brood"): ("Jumbo", "bakkerij", 1, 1, 1.0),
+                     ("Jumbo", "melk"): ("ALDI", "zuivel", 1, 1, 1.0), ("Jumbo", "kazen"): ("ALDI", "zuivel", 1, 1, 1.0),
+                     ("Jumbo", "bakkerij"): ("ALDI", "brood", 1, 1, 1.0)}
+
+
+def test_chain_of_matches_is_one_product(spark):
+    names = {"ALDI": "melk aa", "Jumbo": "melk ab", "Vomar": "melk bb"}
+    rows = [(store, name, Decimal("1"), "l", Decimal(n), at(2, 9), at(1, 9 - n)) for n, (store, name) in enumerate(names.items())]
+    rows.append(("ALDI", "kaas", None, None, Decimal("5"), at(2, 1), at(1, 1)))
+    feed = spark.createDataFrame(rows, f"{KEY}, {PRICE}, first_seen_at timestamp")
+    pairs = matching.similar_pairs(matching.match_keys(feed), 0.85)
+    assert pairs.count() == 2  # the outer names alone are too different
+    found = {r.normalized_name: r for r in matching.product_catalog(feed, pairs).collect()}
+    assert set(found) == {"melk bb", "kaas"}
+    assert found["melk bb"].stores == 3 and [p.normalized_name for p in found["melk bb"].prices] == [*names.values()]
+    assert found["kaas"].stores == 1 and found["kaas"].price_amount == Decimal("5")
+    records = feed.withColumns({"captured_at": F.col("first_seen_at"), "file_path": F.lit("f"), "record_pos": F.lit(0)})
+    groups = {r.normalized_name: (r.group_keys, r.group_records) for r in matching.dedupe_across_stores(records, pairs).collect()}
+    assert groups == {"melk bb": (3, 3), "kaas": (1, 1)}
