@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..session import checkpointed as _cut
 
 MOST_TABLES = 32
+FILE_LINKS = 50_000
 
 
 def reachable(edges: DataFrame, seeds: DataFrame, expandable: DataFrame) -> DataFrame:
@@ -51,21 +52,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the larger neighbours of every node to its smallest neighbour, then the smaller ones, which
     roughly halves the length of every path; it ends when all nodes hang directly on their
     component's smallest.  A node with very many links costs one row per link and round, and its
-    minimum is pre-aggregated, so no task has to hold them together.
+    minimum is pre-aggregated, so no task has to hold them together.  The rounds' tables are written in
+    as many files as their size needs, not one for each shuffle partition.
     """
     links = _cut(edges.filter("a <> b")
                  .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct())
+    files = max(edges.sparkSession.sparkContext.defaultParallelism, links.count() // FILE_LINKS)
     state = None
     while True:
         both = links.unionByName(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
         lowest = both.groupBy("node").agg(F.min("parent").alias("low"))
         larger = (both.filter("parent > node").join(lowest, "node")
                   .select(F.col("parent").alias("node"), F.least("low", "node").alias("parent")))
-        larger = _cut(larger.distinct())
+        larger = _cut(larger.distinct().coalesce(files))
         lowest = larger.groupBy("node").agg(F.min("parent").alias("low"))
         smaller = larger.join(lowest, "node").select(F.col("parent").alias("node"), F.col("low").alias("parent"))
         links = _cut(smaller.filter("node <> parent")
-                     .unionByName(lowest.select("node", F.col("low").alias("parent"))).distinct())
+                     .unionByName(lowest.select("node", F.col("low").alias("parent"))).distinct().coalesce(files))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))).first()
         if now == state:
             break
