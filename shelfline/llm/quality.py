@@ -130,11 +130,23 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Mode
     """
     chosen = (labels.filter("label is not null and doc_id is not null").groupBy("doc_id")
               .agg(F.max("label").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .mapInArrow(_features, "doc_id long, label int, buckets array<int>, shares array<float>")
-            .toArrow().sort_by("doc_id").combine_chunks())
-    return fit(rows.column("label").to_numpy(), *([x.values.to_numpy() for x in rows.column(c)]
-                                                  for c in ("buckets", "shares")))
+    features = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                .mapInArrow(_features, "doc_id long, label int, buckets array<int>, shares array<float>"))
+    fitted = features.repartition(1).mapInArrow(_fitted, "vectors binary, output binary, bias binary").toArrow().to_pylist()
+    if not fitted:
+        return fit(np.zeros(0, np.int64), [], [])
+    vectors, output, bias = (np.frombuffer(part) for part in fitted[0].values())
+    return Model(vectors.reshape(BUCKETS, WIDTH), output.reshape(WIDTH, 2), bias)
+
+
+def _fitted(batches):
+    """Fit in one task, which holds the bounded sample; only the model's numbers leave it."""
+    batches = [batch for batch in batches if len(batch)]
+    if batches:
+        rows = pa.Table.from_batches(batches).sort_by("doc_id").combine_chunks()
+        model = fit(rows.column("label").to_numpy(), *([x.values.to_numpy() for x in rows.column(c)]
+                                                       for c in ("buckets", "shares")))
+        yield pa.RecordBatch.from_pydict({name: [part.tobytes()] for name, part in model._asdict().items()})
 
 
 def scorer(model: Model):
@@ -159,20 +171,22 @@ def scorer(model: Model):
 
 
 def with_scores(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs``, all columns, and ``_score``: 0 to 1, higher for better text.
+    """``row, score``: each row of ``docs`` as a struct of all its columns, and 0 to 1, higher for better text.
 
-    Scores depend on the text alone.  Null and empty texts score by the share of the classes.
+    Scores depend on the text alone.  Null and empty texts score by the share of the classes.  Repeated rows
+    stay, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def add(batches):
         score = scorer(shared.value)
         for batch in slices(batches):
-            yield batch.append_column("_score", pa.array(score(batch.column("text"))))
+            rows = pa.StructArray.from_arrays(batch.columns, fields=list(batch.schema))
+            yield pa.RecordBatch.from_arrays([rows, pa.array(score(batch.column("text")))], ["row", "score"])
 
-    return docs.mapInArrow(add, T.StructType([*docs.schema, T.StructField("_score", T.DoubleType())]))
+    return docs.mapInArrow(add, T.StructType([T.StructField("row", docs.schema), T.StructField("score", T.DoubleType())]))
 
 
 def keep_good(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
     """The rows of ``docs``, all columns, whose text scores ``least`` or more."""
-    return with_scores(docs, model).filter(F.col("_score") >= least).drop("_score")
+    return with_scores(docs, model).filter(F.col("score") >= least).select("row.*")

@@ -41,9 +41,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = load(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
     model = quality.train(docs.filter(~held_out), labels.filter(~held_out))
-    return quality.with_scores(docs, model).select(
-        "doc_id", held_out.alias("held_out"), F.col("_score").alias("score"),
-        (F.col("_score") >= 0.5).cast("int").alias("predicted"))
+    return quality.with_scores(docs, model).select("row.doc_id", "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

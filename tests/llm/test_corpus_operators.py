@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.llm import (arrow_files, exact_duplicates, languages, licenses, mixing, near_duplicates, neighbours,
                            packing, quality, sharding)
@@ -47,6 +48,10 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def local(path):
+    return path.removeprefix("file:")
+
+
 def lower(text):
     return (text or "").translate({c: c + 32 for c in range(65, 91)})
 
@@ -87,6 +92,16 @@ def test_exact_duplicates(docs, rows, empty):
     assert exact_duplicates.exact_duplicates(empty).count() == 0
 
 
+def test_stages_return_the_callers_columns_unchanged(docs):
+    names = ["_text", "_sha", "_keep", "_times", "_turn", "_id", "_hash", "row", "turn", "hash", "id", "times", "sha",
+             "text_sha", "text_hash"]
+    named = docs.drop("_text").withColumns({n: F.concat(F.lit(n), F.coalesce("text", F.lit("-"))) for n in names})
+    for kept in (exact_duplicates.drop_exact_duplicates(named), mixing.mixed_documents(named)):
+        assert kept.columns == named.columns
+        found = kept.collect()
+        assert found and all(r[n] == n + (r.text if r.text is not None else "-") for r in found for n in names)
+
+
 def test_shards_are_even_overall_and_by_source(docs, rows, empty):
     found = sharding.interleaved_shards(docs, shards=4).collect()
     slots = {s: sorted(r.slot for r in found if r.shard == s) for s in range(4)}
@@ -171,10 +186,25 @@ def test_token_files_round_trip(spark, docs, rows, empty):
         assert (r.doc_id, r.start, r.n_tokens, r.ids_crc32) == (doc_id, start, len(ids),
                                                                 zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+    ids = [i for f in files.orderBy("part").collect() for own, mask in arrow_files.Sequences(local(f"{folder}/{f.file}"))
+           for i in own[mask].tolist()]
+    assert len(ids) == start and ids[-1] == 2
     none = scratch_path(spark, "tokens")
     assert arrow_files.read_token_files(arrow_files.write_token_files(empty, none, tokenizer_file()), none).count() == 0
 
 
+def test_one_sequence_is_read_without_the_others(tmp_path, spark):
+    docs = spark.createDataFrame([(n, f"word{n} " * 40) for n in range(3000)], "doc_id long, text string").coalesce(1)
+    [file] = arrow_files.write_token_files(docs.repartition(1), str(tmp_path), tokenizer_file(), length=64).collect()[:1]
+    before = pa.total_allocated_bytes()
+    sequences = arrow_files.Sequences(str(tmp_path / file.file))
+    ids, mask = sequences[300]
+    assert len(sequences) > 300 and len(ids) == 64 and mask.all() and not ids.flags.owndata
+    assert pa.total_allocated_bytes() - before < 10_000
+    with pytest.raises(IndexError):
+        sequences[len(sequences)]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = {n: rng.integers(-9, 9, 6).tolist() for n in range(300)}
@@ -237,7 +267,8 @@ def test_language_of_held_out_texts(spark, empty):
     text = lambda lang: " ".join(rng.choice(stems[lang]) + rng.choice(["", "a", "en", "o"]) for _ in range(12))
     known = spark.createDataFrame([(n, text(lang), lang) for n in range(40) for lang in stems], "doc_id long, text string, lang string")
     model = languages.train(known)
-    asked = [(1, "luna solis maria", "aa"), (2, "STERNEN bergwald", "bb"), (3, None, "und"), (4, "12 !? ", "und"), (5, "", "und")]
+    asked = [(1, "luna solis maria", "aa"), (2, "STERNEN bergwald", "bb"), (3, None, "und"), (4, "12 !? ", "und"), (5, "", "und"),
+             (6, "½ ² ①", "und")]
     found = languages.identify(spark.createDataFrame(asked, "doc_id long, text string, lang string"), model).collect()
     assert {r.doc_id: r.lang_pred for r in found} == {n: lang for n, _, lang in asked}
     assert all(0 <= r.score <= 1 for r in found)
@@ -262,7 +293,8 @@ def test_quality_of_held_out_texts(spark, empty):
     model = quality.train(table.filter("doc_id < 80"), table.select("doc_id", "label"))
     asked = table.filter("doc_id >= 80").unionByName(spark.createDataFrame([(999, None, 1)], table.schema))
     found = quality.with_scores(asked, model).collect()
-    assert all((r._score >= 0.5) == bool(r.label) for r in found)
-    assert quality.keep_good(asked, model).columns == asked.columns
+    assert all((r.score >= 0.5) == bool(r.row.label) for r in found)
+    named = asked.withColumns({"score": F.col("doc_id"), "_score": F.lit("mine"), "row": F.lit("own")})
+    assert sorted(quality.keep_good(named, model).collect()) == sorted(named.filter("label = 1").collect())
     untrained = quality.train(empty, table.select("doc_id", "label"))
-    assert {r._score for r in quality.with_scores(table, untrained).collect()} == {0.5}
+    assert {r.score for r in quality.with_scores(table, untrained).collect()} == {0.5}
