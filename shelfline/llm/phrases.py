@@ -19,7 +19,6 @@ PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 BETWEEN_WORDS = PIECE_ENDS | np.isin(np.arange(256), [*b" \t"])
 COUNTERS = 1 << 26
 LINE = 1 << 16
-HELD_ROWS = 1_000_000
 TOP_GROUPS = 256
 
 
@@ -61,11 +60,12 @@ class _Windows:
         return self.langs.indices.to_numpy().astype(np.int64)[self.text]
 
     def counters(self):
-        """For 1 word, 2 words and so on: the counter of each window's beginning, and whether it has so many words."""
+        """For 2 words, 3 words and so on: the counter of each window's beginning, and whether it has so many words."""
         names = [xxhash.xxh3_64_intdigest(lang) for lang in self.langs.dictionary.to_pylist()]
         hashes = np.array([0, *map(xxhash.xxh3_64_intdigest, self.vocab.to_pylist())], np.uint64)
         total = np.array(names, np.uint64)[self.lang()]
-        for lead in self.leads:
+        total = mix(total + hashes[self.leads[0]])
+        for lead in self.leads[1:]:
             total = mix(total + hashes[lead])
             yield (total % np.uint64(COUNTERS)).astype(np.uint32), lead > 0
 
@@ -102,7 +102,7 @@ def _often(least: int):
 
 
 def frequent_beginnings(texts: DataFrame, longest: int, least: int) -> np.ndarray:
-    """A bit for each counter: unset if no word or phrase that falls on it occurs ``least`` times.
+    """A bit for each counter: unset if no phrase of two or more words that falls on it occurs ``least`` times.
 
     Phrases share a fixed number of counters, so the result has the same size for every corpus.
     """
@@ -122,31 +122,13 @@ def count_windows(longest: int, often):
     """
     names = ["lang", *(f"w{k + 1}" for k in range(longest))]
 
-    def added_up(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        """The same with one row per window, in their order, which makes neighbours alike and the shuffle small."""
-        table = pa.Table.from_batches(held).group_by(names).aggregate([("times", "sum")])
-        table = table.rename_columns([*names, "times"]).sort_by([(name, "ascending") for name in names])
-        return table.to_batches(max_chunksize=50_000)
-
     def counted(batches):
-        held = []
-        for batch in windows_of(batches):
-            held.append(batch)
-            if sum(map(len, held)) > HELD_ROWS:
-                held = added_up(held)
-                if sum(map(len, held)) > HELD_ROWS // 2:
-                    yield from held
-                    held = []
-        if held:
-            yield from added_up(held)
-
-    def windows_of(batches):
         for batch in slices(batches, max_bytes=1 << 20):
             windows = _Windows(batch, longest)
             if not len(windows.text):
                 continue
             on = np.ones(len(windows.text), bool)
-            for lead, (counter, _) in zip(windows.leads, windows.counters()):
+            for lead, (counter, _) in zip(windows.leads[1:], windows.counters()):
                 on &= (often.value[counter >> 3] >> (7 - (counter & 7)).astype(np.uint8) & 1).astype(bool)
                 lead *= on
             key, kinds, words = windows.lang(), len(windows.langs.dictionary), len(windows.vocab) + 1
