@@ -210,3 +210,19 @@ def test_run_protected_in_one_job_is_listed_under_none(spark):
     found = runs.retention_plan(table, dt.datetime(2026, 6, 1)).collect()
     assert {(r.job_name, r.import_id) for r in found} == {("job1", "c"), ("job2", "c")}
     assert {(r.last_finished_at, *r.paths) for r in found} == {(day + dt.timedelta(hours=3), "raw/c")}
+
+
+def test_less_effort_finds_nearly_all_matches(spark):
+    import random
+    rng = random.Random(3)
+    words = ["verse", "halfvolle", "melk", "jong", "belegen", "kaas", "tuinderij", "noord", "sinaasappel", "sap", "thee", "brood"]
+    rows = []
+    for _ in range(150):
+        name = " ".join(rng.sample(words, 4))
+        for store in ("ALDI", "Jumbo"):
+            spot = rng.randrange(len(name))
+            rows.append((store, name[:spot] + rng.choice("xyz") + name[spot + 1:], Decimal("1.000"), "l"))
+    keys = spark.createDataFrame(rows, "store string, normalized_name string, quantity_value decimal(18,3), "
+                                       "quantity_unit string").distinct()
+    exact, nearly = ({tuple(r) for r in matching.similar_pairs(keys, effort=effort).collect()} for effort in (1.0, 0.5))
+    assert nearly <= exact and len(nearly) >= 0.95 * len(exact) > 100
