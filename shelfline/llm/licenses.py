@@ -58,6 +58,19 @@ NOTICES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
                 "rights to this work"),
+    ("MIT", "The MIT License (MIT)"),
+    ("MIT", "The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software."),
+    ("MIT", "The software is provided \"as is\", without warranty of any kind, express or implied, including but not "
+            "limited to the warranties of merchantability"),
+    ("BSD", "This software is provided by the copyright holders and contributors \"as is\" and any express or implied "
+            "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
+            "particular purpose are disclaimed."),
+    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License "
+                   "is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or "
+                   "implied."),
+    ("GPL", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+            "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."),
 ]
 
 # What licenses are called in sentences such as "Licensed under the MIT License".
@@ -77,6 +90,8 @@ NAMES = {
     "Unlicense": ["Unlicense"],
     "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero"],
     "GFDL": ["GNU Free Documentation License", "GFDL"],
+    "EUPL-1.2": ["EUPL", "EUPL 1.2", "EUPL v1.2", "EUPL, Version 1.2", "EUPL-1.2", "European Union Public Licence",
+                 "European Union Public Licence 1.2", "European Union Public Licence v. 1.2"],
 }
 for _short, _long in (("GPL", ""), ("LGPL", "Lesser "), ("AGPL", "Affero ")):
     NAMES[_short] = [f"GNU {_long}General Public License", f"GNU {_short}", _short]
@@ -94,6 +109,10 @@ for _short, _long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike")
 NOTICES += [(license, f"{verb} under {link}{name}") for license, names in NAMES.items() for name in names
             for verb in ("licensed", "released", "distributed", "available", "published", "provided")
             for link in ("", "a " if name.startswith("C") else "the terms of the ", "the ")]
+# Tags of source files such as "SPDX-License-Identifier: MIT", and "This project is MIT licensed".
+NOTICES += [(license, f"SPDX-License-Identifier: {license}{end}") for license in NAMES
+            for end in (("", "-only", "-or-later") if "GPL-" in license or license == "GFDL" else ("",))]
+NOTICES += [(license, f"is {name} licensed") for license, names in NAMES.items() for name in names if " " not in name]
 
 
 class Notice(NamedTuple):

@@ -248,6 +248,13 @@ def test_license_notices_are_found_where_they_stand(spark, empty):
     ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
      "the Free Software Foundation, either version 3", "AGPL"),
     ("distributed under the terms of the GNU GPL v3", "GPL-3.0"),
+    ("# SPDX-License-Identifier: MIT", "MIT"),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("The MIT License (MIT)", "MIT"),
+    ("This project is MIT licensed.", "MIT"),
+    ("Licensed under the EUPL 1.2", "EUPL-1.2"),
+    ('THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
+     "WARRANTIES OF MERCHANTABILITY", "MIT"),
 ])
 def test_usual_wordings_of_licenses(text, license):
     found = licenses.Scanner(licenses.NOTICES).find(pa.array([f"some words before {text} and behind"]))
