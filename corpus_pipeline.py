@@ -4,6 +4,9 @@ Each stage is ``(name, function)``; the function takes the session, the document
 it kept and the folder of tables, and returns what it keeps.  Between stages the documents are written
 as Parquet to the shared working folder and read again, so a lost executor costs one stage's work at
 most.
+
+All stages take null and empty texts, repeated rows and rows without doc_id as their operators state and return no
+rows for an empty table.  All but the last pass on every column of the documents unchanged, whatever its name.
 """
 
 from __future__ import annotations

@@ -93,6 +93,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, length: int
     first_token``.  Files of tasks that were lost or repeated may lie beside them and are not listed.
     The folder must be one that all executors share.  A null text counts as empty; rows without doc_id
     come first; rows with the same doc_id are ordered by text.
+    An empty table writes no files.
     """
     store, root = open_folder(folder)
     store.create_dir(root, recursive=True)

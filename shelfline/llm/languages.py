@@ -141,7 +141,8 @@ class Judge:
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Per row of ``docs``: ``doc_id, lang_pred, score``, from the text alone.
 
-    Texts that are null or hold no letter get ``und`` with score 0.
+    Texts that are null or hold no letter get ``und`` with score 0.  Of languages that fit equally well, the
+    first by name is taken.  Repeated rows get the same answer each, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

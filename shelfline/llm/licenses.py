@@ -254,8 +254,9 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
     """Per occurrence: ``doc_id, license, notice, containment, first_word, n_words``.
 
     notices: pairs of license name and text, at most 10,000, by default ``NOTICES``; notice is the
-    place in that list.  Where notices overlap, the one with most words in place counts.  Those of fewer than five words are sought as one shingle of their length.
-    Texts that are null or too short hold no notice and give no row; repeated rows give theirs each.
+    place in that list.  Where notices overlap, the one with most words in place counts.  Those of fewer
+    than five words are sought as one shingle of their length.  Texts that are null or too short hold no notice and
+    give no row; repeated rows give theirs each.  An empty table gives no rows.
     """
     notices = NOTICES if notices is None else notices
 

@@ -101,6 +101,7 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, k: int = 20
     neighbour: vectors with its vec_id are left out.  Ties go to the smaller vec_id; with fewer than k
     others all are returned.  Rows without vec_id or vector, or with a null component, take no part;
     shorter vectors count as filled up with zeros.  Of rows that repeat a vec_id one counts.
+    Without queries or without vectors there are no rows.
     """
     usable = "vec_id is not null and vector is not null and not exists(vector, x -> x is null)"
     queries, vectors = (t.filter(usable).select("vec_id", "vector").dropDuplicates(["vec_id"]) for t in (queries, vectors))

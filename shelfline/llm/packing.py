@@ -316,6 +316,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     cut, into full pieces behind a first one that may be shorter.  start counts the document's ids
     before the piece; a piece lies in its sequence from offset on, and the pieces leave no gap.  Null
     and empty texts are packed as a lone end id; repeated rows are packed as often as they occur.
+    An empty table gives no pieces.
     """
     pieces = checkpointed(docs.select("doc_id", "text").mapInArrow(
         _cut(tokenizer, capacity, end_id), "doc_id long, piece int, start long, length long, ids_crc32 long")
