@@ -87,7 +87,7 @@ def category_tree_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_current_prices(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Merge every run's valid records into the stored current-price table, one merge per run."""
+    """Merge every run's valid records into the stored current-price table, one merge for all runs."""
     table_path = table_path or scratch_path(spark, "current-prices")
     valid = layers.staged(catalog_jobs.valid_catalog(spark, root), "valid-records")
     return current_prices.merge_into(spark, table_path, valid)
