@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from ..functions.values import utc_date, utc_hour
 from ..operators import normalize
 from ..plans import current_prices
-from ..session import is_file, path_exists
+from ..session import is_file, path_exists, spread
 from ..sources import landed
 from ..tables import RAW_LISTINGS
 
 KEY = ["file_path", "record_pos"]
+DAY_FILES = 4
 
 
 def landed_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,7 +47,9 @@ def _unseen(batch: DataFrame, target: str) -> DataFrame:
 
 
 def _append(df: DataFrame, target: str) -> None:
-    df.write.mode("append").partitionBy("run_date").parquet(target)
+    """Append to the table; a day's rows go to few tasks, as each task writes a file for every day it holds."""
+    share = F.pmod(F.xxhash64(*KEY), F.lit(DAY_FILES))
+    df.repartition("run_date", share).write.mode("append").partitionBy("run_date").parquet(target)
 
 
 def land_records(stream: DataFrame, bronze: str, checkpoint: str):
@@ -59,6 +62,15 @@ def land_records(stream: DataFrame, bronze: str, checkpoint: str):
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
+def _normalized(batch: DataFrame) -> DataFrame:
+    """A batch's records normalized on all cores, one per position.
+
+    Copies go first: a filter right on the normalized columns would work them out again for its condition.
+    """
+    records = spread(batch.select("import_id", "file_path", "record_pos", "body"))
+    return normalize.normalize_records(landed.conform(records)).dropDuplicates(KEY)
+
+
 NORMALIZED_COLUMNS = ["import_id", "file_path", "record_pos", "store", "normalized_name", "price_amount",
                       "quantity_value", "quantity_unit", "category_group", "category", "captured_at", "reject_reason"]
 
@@ -68,7 +80,7 @@ def normalize_records(stream: DataFrame, normalized: str, quarantine: str, check
     def write(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        rows = normalize.normalize_records(landed.conform(batch.select("import_id", "file_path", "record_pos", "body")))
+        rows = _normalized(batch)
         dated = rows.join(batch.select(*KEY, utc_date(F.col("landed_at")).alias("run_date")).dropDuplicates(KEY), KEY)
         dated = dated.select(*NORMALIZED_COLUMNS, "run_date")
         fresh = _unseen(_unseen(dated, normalized), quarantine).persist()
@@ -91,13 +103,16 @@ def hourly_counts(stream: DataFrame, seen: str, checkpoint: str, late_hours: flo
     def write(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        rows = normalize.normalize_records(landed.conform(batch.select("import_id", "file_path", "record_pos", "body")))
+        rows = _normalized(batch)
         late = (F.unix_micros("landed_at") - F.unix_micros("captured_at")) > F.lit(late_hours * 3.6e9)
         rows = (rows.filter(F.col("reject_reason").isNull())
                 .join(batch.select(*KEY, "landed_at").dropDuplicates(KEY), KEY)
                 .select(*KEY, "store", utc_hour(F.col("captured_at")).alias("window_start"), late.alias("late"),
-                        utc_date(F.col("landed_at")).alias("run_date")))
-        _append(_unseen(rows, seen), seen)
+                        utc_date(F.col("landed_at")).alias("run_date"))).persist()
+        try:
+            _append(_unseen(rows, seen), seen)
+        finally:
+            rows.unpersist()
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
@@ -112,8 +127,11 @@ def upsert_prices(stream: DataFrame, table_path: str, checkpoint: str):
     def write(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        rows = normalize.normalize_records(landed.conform(batch.select("import_id", "file_path", "record_pos", "body")))
-        current_prices.merge_into(spark, table_path, rows.filter(F.col("reject_reason").isNull()))
+        valid = _normalized(batch).filter(F.col("reject_reason").isNull()).persist()
+        try:
+            current_prices.merge_into(spark, table_path, valid)
+        finally:
+            valid.unpersist()
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
