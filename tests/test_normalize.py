@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.functions.values import price_from_text
 from shelfline.operators import normalize
 from shelfline.sources import landed
 
@@ -104,3 +105,12 @@ def test_conform_keeps_price_type(spark):
         ("1.5", None, False), (None, 1.5, False), (None, None, True), (None, None, False),
         ("1,00", None, False)]
     assert rows[4].source_id == "12345"
+
+
+def test_a_price_text_is_parsed_in_one_chain(spark):
+    parsed = price_from_text(F.col("t"))
+    assert str(parsed).count("lower(") == 1  # a step that stands there twice is worked out twice for every record
+    texts = {"€ 1.234,5": "1234.50", "1,234": "1234.00", "2,-": "2.00", ",99": "0.99", "-0,00": "0.00", "-1": None, "1-2": None,
+             "": None, "9" * 17: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parsed.cast("string").alias("p")).collect()
+    assert {r.t: r.p for r in rows} == texts
