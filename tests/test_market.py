@@ -189,6 +189,15 @@ def test_offers_are_compared_with_earlier_prices(spark):
         (7, "p"): (0.05, Decimal("1.60"), True), (7, "q"): (1.5, None, None), (8, "p"): (1.6, None, None)}
 
 
+def test_earlier_prices_are_sought_once_for_all_offers_of_a_day(spark):
+    rows = [record(n, "p", price, None, None, day) for n, (price, day) in enumerate([("2", 9), ("1.50", 9), ("3", 8), ("1", 3)])]
+    lowest = market.cheapest_of_day(spark.createDataFrame(rows, RECORD))
+    assert sorted(r.price_amount for r in lowest.collect()) == [Decimal("1"), Decimal("1.5"), Decimal("3")]
+    offered = spark.sql("select id as offer_row_id, date'2026-01-10' as offer_from, 'ALDI' as store, 'p' as source_id from range(50)")
+    found = market.earlier_prices(offered, lowest, 5).collect()
+    assert [(r.source_id, r.prior_price) for r in found] == [("p", Decimal("1.5"))]
+
+
 def test_categories_of_matched_products(spark):
     names = ["melk", "kaas", "brood", "thee"]
     own = {"ALDI": ["zuivel", "zuivel", "brood", None], "Jumbo": ["melk", "kazen", "bakkerij", "thee"]}
