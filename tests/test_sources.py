@@ -82,3 +82,15 @@ def test_batches_fail_for_their_first_reason(spark):
     assert got == {"good": ("price", 2, 1, True, None), "mixed": ("price", 2, 2, False, "multiple_stores"),
                    "empty": ("price", 0, 0, False, "no_rows"), "o1": ("offer", 1, 0, True, None),
                    "o2": ("offer", 1, 0, False, "incomplete_header")}
+
+
+def test_missing_fields_differ_from_null_ones(spark):
+    at = '"captured_at": "2026-02-14"'
+    bodies = ['{"store": null, "original_name": "melk", %s}' % at, '{"original_name": "melk", %s}' % at,
+              '{"store": "ah", "original_name": null, %s}' % at, '{"store": 7, "original_name": 8, "group": "", "quantity": " 1 l ", %s}' % at,
+              '{"store": "ah", "original_name": "melk", "captured_at": 20260214}', '["store", "original_name"]']
+    rows = spark.createDataFrame([("r", "f", n, body) for n, body in enumerate(bodies)],
+                                 "import_id string, file_path string, record_pos long, body string")
+    found = {r.record_pos: (r.store, r.original_name, r.quantity_text, r.reject_reason) for r in landed.conform(rows).collect()}
+    assert found == {0: (None, "melk", None, None), 1: (None, "melk", None, "malformed"), 2: ("ah", None, None, "malformed"),
+                     3: ("7", "8", "1 l", None), 4: ("ah", "melk", None, "malformed"), 5: (None, None, None, "malformed")}
